@@ -282,3 +282,29 @@ FROM customer_records WHERE wrong_count OR bad_value
 UNION ALL
 SELECT 'products', file_name, line_no, CASE WHEN wrong_count THEN 'field_count' ELSE 'bad_value' END
 FROM product_records WHERE wrong_count OR bad_value"""
+
+SILVER_ORDERS_SQL = _O + "SELECT * FROM o"
+SILVER_TRANSACTIONS_SQL = _T + "SELECT * FROM silver_t"
+SILVER_CUSTOMERS_SQL = _C + "SELECT * FROM c"
+
+# Each product's last record per landing batch, the batch's landed_at as its clock.
+_PRODUCT_BATCHES = _with(PRODUCT_ROWS, """
+pb AS (SELECT product_id, product_name, category, price, landed_at AS clock FROM product_records
+       WHERE product_id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY product_id, landed_at ORDER BY file_name DESC, line_no DESC) = 1)""")
+
+PRODUCTS_HISTORY_SQL = _PRODUCT_BATCHES + """, ch AS (
+  SELECT *, row_number() OVER w AS rn, lag(product_name) OVER w AS pn, lag(category) OVER w AS pc,
+         lag(price) OVER w AS pp
+  FROM pb WINDOW w AS (PARTITION BY product_id ORDER BY clock)),
+starts AS (SELECT * FROM ch WHERE rn = 1 OR product_name IS DISTINCT FROM pn
+           OR category IS DISTINCT FROM pc OR price IS DISTINCT FROM pp),
+v AS (SELECT *, lead(clock) OVER (PARTITION BY product_id ORDER BY clock) AS nxt FROM starts)
+SELECT product_id, product_name, category, price, nxt IS NULL AS is_current,
+       coalesce(nxt, clock) AS updated_at FROM v"""
+
+SCD2_EXPIRE_OR_INSERT_SQL = _PRODUCT_BATCHES + """, seq AS (
+  SELECT *, row_number() OVER w AS rn, lead(clock) OVER w AS nxt
+  FROM pb WINDOW w AS (PARTITION BY product_id ORDER BY clock))
+SELECT product_id, product_name, category, price, nxt IS NULL AS is_current,
+       coalesce(nxt, clock) AS updated_at FROM seq WHERE rn % 2 = 1"""

@@ -77,6 +77,24 @@ def write_versioned(df: DataFrame, root: str) -> str:
 
 def register_table(spark: SparkSession, namespace: str, name: str, location: str,
                    fmt: str = "parquet") -> None:
-    """Idempotently create ``namespace`` and name an existing storage location as a table."""
+    """Idempotently create ``namespace`` and name an existing storage location as a table.
+    Registering the same location again changes nothing; a new location re-points the name."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING {fmt} LOCATION '{location}'")
+    qualified = f"`{namespace}`.`{name}`"
+    if not spark.catalog.tableExists(name, namespace):
+        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+        return
+    current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect() if r.col_name == "Location"]
+    if current and current[0].data_type.rstrip("/") not in (location.rstrip("/"), "file:" + location.rstrip("/")):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {qualified}")
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Append rows; a batch may carry new columns (additive schema change)."""
+    df.write.mode("append").parquet(path)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table whose appends added columns: older rows read the new columns as NULL."""
+    return spark.read.option("mergeSchema", True).parquet(path)
