@@ -1,38 +1,42 @@
 """Typed, kind-checked extraction of JSON message fields.
 
-Payloads are parsed once into a VARIANT (``try_parse_json``), which keeps the JSON kind of
-every value. A field is filled only when its JSON kind fits the contract type, so a quoted
-number never becomes an int and a number never becomes a string. All of it is built-in
-Spark SQL, so decoding stays in the JVM and works on batch and streaming frames alike.
+A payload is parsed once with ``from_json`` into a struct whose fields are VARIANTs, which
+keeps the JSON kind of every value and matches field names case-sensitively. A field is
+filled only when its JSON kind fits the contract type, so a quoted number never becomes an
+int and a number never becomes a string. A payload that is not a JSON object (NULL, empty,
+truncated, an array) leaves every field NULL. All of it is built-in Spark SQL, so decoding
+stays in the JVM and works on batch and streaming frames alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from retail_marts.functions.text import leading_iso_date
 
-PARSED = "_payload"
+
+def parse_fields(value: Column, names: Sequence[str]) -> Column:
+    """bytes or text -> struct of VARIANT fields named ``names`` (one JSON parse per row)."""
+    schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
+    return F.from_json(value.cast("string"), schema)
 
 
 def parse_payload(value: Column) -> Column:
-    """bytes or text -> VARIANT; NULL for NULL, empty or malformed JSON."""
+    """bytes or text -> VARIANT of the whole payload; NULL for NULL, empty or malformed JSON."""
     return F.try_parse_json(value.cast("string"))
 
 
-def _path(name: str) -> str:
-    return "$['" + name.replace("'", "\\'") + "']"
-
-
 def payload_is_object(parsed: Column) -> Column:
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
-def field_kind(parsed: Column, name: str) -> Column:
-    """JSON kind of a top-level field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID
+def kind_of(field: Column) -> Column:
+    """JSON kind of a VARIANT field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID
     (JSON null), OBJECT<..>, ARRAY<..>; NULL when the field is absent."""
-    return F.schema_of_variant(F.try_variant_get(parsed, _path(name), "variant"))
+    return F.schema_of_variant(field)
 
 
 def _is_integer_kind(kind: Column) -> Column:
@@ -43,28 +47,42 @@ def _is_number_kind(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def typed_field(parsed: Column, name: str, data_type: str) -> Column:
-    """The field as ``data_type`` when its JSON kind fits, else NULL (only this field)."""
-    kind = field_kind(parsed, name)
-    path = _path(name)
+def typed_value(field: Column, data_type: str) -> Column:
+    """The VARIANT field as ``data_type`` when its JSON kind fits, else NULL."""
+    kind = kind_of(field)
     if data_type == "string":
-        return F.when(kind == "STRING", F.variant_get(parsed, path, "string"))
+        return F.when(kind == "STRING", F.variant_get(field, "$", "string"))
     if data_type in ("int", "bigint"):
-        return F.when(_is_integer_kind(kind), F.try_variant_get(parsed, path, data_type))
+        return F.when(_is_integer_kind(kind), F.try_variant_get(field, "$", data_type))
     if data_type in ("double", "float"):
-        return F.when(_is_number_kind(kind), F.try_variant_get(parsed, path, data_type))
+        return F.when(_is_number_kind(kind), F.try_variant_get(field, "$", data_type))
     if data_type == "date":
-        return F.when(kind == "STRING", leading_iso_date(F.variant_get(parsed, path, "string")))
+        return F.when(kind == "STRING", leading_iso_date(F.variant_get(field, "$", "string")))
     if data_type == "timestamp":
-        text = F.variant_get(parsed, path, "string")
-        return F.when(kind == "STRING", F.try_to_timestamp(text))
+        return F.when(kind == "STRING", F.try_to_timestamp(F.variant_get(field, "$", "string")))
+    if data_type == "boolean":
+        return F.when(kind == "BOOLEAN", F.variant_get(field, "$", "boolean"))
+    raise ValueError(f"unsupported contract type {data_type!r}")
+
+
+def kind_fits(kind: Column, data_type: str) -> Column:
+    """Whether a field of JSON kind ``kind`` can hold a value of ``data_type``."""
+    if data_type in ("string", "date", "timestamp"):
+        return kind == "STRING"
+    if data_type in ("int", "bigint"):
+        return _is_integer_kind(kind)
+    if data_type in ("double", "float"):
+        return _is_number_kind(kind)
     if data_type == "boolean":
-        return F.when(kind == "BOOLEAN", F.variant_get(parsed, path, "boolean"))
+        return kind == "BOOLEAN"
     raise ValueError(f"unsupported contract type {data_type!r}")
 
 
-def field_is_bad(parsed: Column, name: str, data_type: str) -> Column:
-    """True when the field is present with a non-null value of the wrong JSON kind."""
-    kind = field_kind(parsed, name)
+def value_is_bad(field: Column, data_type: str) -> Column:
+    """True when the field is present with a non-null value of the wrong JSON kind (or, for
+    dates, text that does not begin with a valid date; for ints, a value out of range)."""
+    kind = kind_of(field)
     present = kind.isNotNull() & (kind != "VOID")
-    return present & typed_field(parsed, name, data_type).isNull()
+    if data_type in ("date", "timestamp", "int"):
+        return present & typed_value(field, data_type).isNull()
+    return present & ~kind_fits(kind, data_type)

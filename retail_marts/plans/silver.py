@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.contracts import TableContract
 from retail_marts.operators import audit, quality, scd
+from retail_marts.operators.sizing import keep_where
 from retail_marts.sources import feeds, landing, messages, tables
 
 CUSTOMER_ORDER = ("_landed_at", "_source_file", "_line_no")
@@ -71,7 +72,7 @@ def decoded_messages(spark: SparkSession, tables_dir: str, table: str, contract:
 
 def facts_from_messages(decoded: DataFrame, contract: TableContract) -> DataFrame:
     """Append-only fact rows: every decoded message with a key, repeats kept."""
-    return decoded.where(~quality.null_key(contract.keys)).select(*contract.column_names)
+    return keep_where(decoded.select(*contract.column_names), ~quality.null_key(contract.keys))
 
 
 # ---- stored loads --------------------------------------------------------------------------

@@ -13,21 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.contracts import TableContract
-from retail_marts.functions.json_fields import field_is_bad, parse_payload, payload_is_object, typed_field
+from retail_marts.functions.json_fields import parse_fields, parse_payload, payload_is_object, typed_value, value_is_bad
+from retail_marts.operators.sizing import spread_for_cpu
 
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-PARSED = "_payload"
+FIELDS = "_fields"
 
 
 def decode_messages(messages: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
     """Contract columns decoded from ``value``; ``keep`` names envelope columns to carry
     along (for ordering or lineage); all other envelope columns are dropped."""
-    parsed = messages.select(*keep, parse_payload(F.col("value")).alias(PARSED))
-    obj = payload_is_object(F.col(PARSED))
-    cols = [
-        F.when(obj, typed_field(F.col(PARSED), name, data_type)).alias(name)
-        for name, data_type in contract.types.items()
-    ]
+    parsed = spread_for_cpu(messages).select(*keep, parse_fields(F.col("value"), contract.column_names).alias(FIELDS))
+    cols = [typed_value(F.col(FIELDS).getField(name), data_type).alias(name)
+            for name, data_type in contract.types.items()]
     return parsed.select(*cols, *keep)
 
 
@@ -35,15 +33,19 @@ def corrupt_message_reasons(messages: DataFrame, table_name: str, contract: Tabl
     """One row per message whose payload does not decode cleanly: (table_name, partition,
     offset, reason) with reason 'empty', 'not_object' or 'bad_field', the first that applies.
     Missing fields, wrong-case names and extra fields are not problems."""
-    parsed = messages.select("partition", "offset", "value", parse_payload(F.col("value")).alias(PARSED))
-    p = F.col(PARSED)
-    bad_fields = [field_is_bad(p, name, t) for name, t in contract.types.items()]
-    any_bad = F.greatest(*bad_fields) if len(bad_fields) > 1 else bad_fields[0]
-    reason = (
-        F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("empty"))
-        .when(~payload_is_object(p), F.lit("not_object"))
-        .when(F.coalesce(any_bad, F.lit(False)), F.lit("bad_field"))
-    )
-    return parsed.select(
-        F.lit(table_name).alias("table_name"), "partition", "offset", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    parsed = spread_for_cpu(messages).select(
+        "partition", "offset",
+        (F.col("value").isNull() | (F.octet_length("value") == 0)).alias("_empty"),
+        payload_is_object(parse_payload(F.col("value"))).alias("_object"),
+        parse_fields(F.col("value"), contract.column_names).alias(FIELDS))
+    bad = [value_is_bad(F.col(FIELDS).getField(name), t) for name, t in contract.types.items()]
+    any_bad = F.coalesce(F.greatest(*bad) if len(bad) > 1 else bad[0], F.lit(False))
+    reason = (F.when(F.col("_empty"), F.lit("empty"))
+              .when(~F.col("_object"), F.lit("not_object"))
+              .when(any_bad, F.lit("bad_field")))
+    # Zero or one output row per message. Emitting it through explode (rather than a filter
+    # on the computed reason) keeps the optimizer from re-parsing the payload once per field
+    # inside a filter pushed below this projection.
+    found = F.when(reason.isNotNull(), F.array(reason)).otherwise(F.array().cast("array<string>"))
+    return parsed.select(F.lit(table_name).alias("table_name"), "partition", "offset",
+                         F.explode(found).alias("reason"))

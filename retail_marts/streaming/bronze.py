@@ -91,7 +91,8 @@ def json_bronze_stream(spark: SparkSession, landing_path: str, contract: TableCo
         F.explode_outer(elements).alias("_element"))
     element = F.col("_element")
     is_object = json_fields.payload_is_object(element)
-    typed = [F.when(is_object, json_fields.typed_field(element, n, t)).alias(n) for n, t in contract.types.items()]
+    typed = [F.when(is_object, json_fields.typed_value(F.try_variant_get(element, f"$['{n}']", "variant"), t)).alias(n)
+             for n, t in contract.types.items()]
     return staged.select(*typed, "_rescued_data", "_source_file", F.current_timestamp().alias("_ingest_time"))
 
 
