@@ -90,13 +90,7 @@ def daily_revenue_growth(t: DataFrame) -> DataFrame:
     """Each date's revenue, the previous date's (dates without lines are skipped) and the
     fractional change. The window runs over the per-day aggregate, one row per calendar day,
     so its single ordered partition is bounded by the number of days, not by the data."""
-    daily = revenue_by_day(t).where(F.col("transaction_date").isNotNull())
-    w = Window.orderBy("transaction_date")
-    with_prev = daily.withColumn("previous_revenue", F.lag("daily_revenue").over(w))
-    growth = F.try_divide(F.col("daily_revenue") - F.col("previous_revenue"), F.col("previous_revenue"))
-    return with_prev.select(
-        "transaction_date", "daily_revenue", "previous_revenue",
-        F.when(F.col("previous_revenue") != 0, growth).alias("revenue_growth"))
+    return _growth(revenue_by_day(t))
 
 
 def top_categories_by_sales(t: DataFrame, p: DataFrame) -> DataFrame:
@@ -246,3 +240,106 @@ KPIS: dict[str, Kpi] = {k.name: k for k in [
 def compute_kpi(name: str, silver: dict[str, DataFrame]) -> DataFrame:
     kpi = KPIS[name]
     return kpi.compute(*[silver[i] for i in kpi.inputs])
+
+
+# ---- shared rollups for publishing ---------------------------------------------------------
+
+class Rollups:
+    """Pre-aggregates shared by many marts, so a publish scans the transaction lines three
+    times and the order rows three times instead of once per mart. Each rollup is a hash
+    aggregate (partial aggregation absorbs hot keys) and is persisted for the length of a
+    publish; the marts derived from it match the per-KPI definitions above."""
+
+    def __init__(self, silver: dict[str, DataFrame]):
+        from pyspark import StorageLevel
+        t, o = silver["t"], silver["o"]
+        self.c, self.p, self.o = silver["c"], silver["p"], o
+        level = StorageLevel.MEMORY_AND_DISK
+        self.by_product = t.groupBy("product_id").agg(
+            F.sum("total_price").alias("revenue"), F.sum("quantity").cast("bigint").alias("quantity")).persist(level)
+        self.by_order = t.groupBy("order_id").agg(
+            F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units")).persist(level)
+        self.by_date = t.groupBy("transaction_date").agg(
+            F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("lines"),
+            F.count("transaction_id").alias("with_id"), F.sum("quantity").alias("quantity"),
+            F.sum("price").alias("price_sum"), F.count("price").alias("price_n")).persist(level)
+        self.by_customer_date = o.groupBy("customer_id", "order_date").agg(
+            F.count(F.lit(1)).alias("rows")).persist(level)
+        self._persisted = [self.by_product, self.by_order, self.by_date, self.by_customer_date]
+
+    def release(self) -> None:
+        for df in self._persisted:
+            df.unpersist()
+
+    def _category(self, name):
+        joined = self.by_product.where(F.col("product_id").isNotNull()).join(
+            self.p.select("product_id", "category"), "product_id", "inner")
+        return joined.groupBy("category").agg(F.sum("revenue").alias(name))
+
+    def _orders_per_customer(self):
+        return self.by_customer_date.groupBy("customer_id").agg(F.sum("rows").alias("orders_per_customer"))
+
+    def _daily_revenue(self):
+        return self.by_date.select("transaction_date", F.col("revenue").alias("daily_revenue"))
+
+    def marts(self) -> dict[str, Callable[[], DataFrame]]:
+        ym = _year_month
+        per_order_rows = self.o.where(F.col("order_id").isNotNull()).groupBy("order_id", "customer_id").agg(
+            F.count(F.lit(1)).alias("_n"))
+        return {
+            "total_revenue": lambda: self.by_date.agg(F.sum("revenue").alias("total_revenue")),
+            "revenue_by_product": lambda: self.by_product.select("product_id", "revenue"),
+            "revenue_by_category": lambda: self._category("revenue"),
+            "revenue_by_day": self._daily_revenue,
+            "revenue_by_customer": lambda: self.by_order.where(F.col("order_id").isNotNull())
+                .join(per_order_rows, "order_id", "inner").groupBy("customer_id")
+                .agg(F.sum(F.col("revenue") * F.col("_n")).alias("customer_revenue")),
+            "revenue_per_order": lambda: self.by_order.select("order_id", F.col("revenue").alias("order_revenue")),
+            "average_order_value": lambda: self.by_order.agg(F.try_divide(
+                F.sum("revenue"), F.count("revenue").cast("double")).alias("average_order_value")),
+            "total_customers": lambda: total_customers(self.c),
+            "repeat_customers": lambda: self._orders_per_customer().where(F.col("customer_id").isNotNull()).agg(
+                F.count_if(F.col("orders_per_customer") > 1).cast("bigint").alias("repeat_customers")),
+            "first_order_per_customer": lambda: self.by_customer_date.groupBy("customer_id").agg(
+                F.min("order_date").alias("first_order_date")),
+            "total_orders": lambda: total_orders(self.o),
+            "orders_by_status": lambda: orders_by_status(self.o),
+            "orders_per_customer": self._orders_per_customer,
+            "average_items_per_order": lambda: self.by_order.agg(F.avg("units").alias("average_items_per_order")),
+            "total_quantity_sold": lambda: self.by_date.agg(
+                F.sum("quantity").cast("bigint").alias("total_quantity_sold")),
+            "best_selling_products": lambda: self.by_product.select(
+                "product_id", F.col("quantity").alias("total_quantity")).orderBy(
+                F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc_nulls_last()),
+            "total_transactions": lambda: self.by_date.agg(
+                F.coalesce(F.sum("with_id"), F.lit(0)).cast("bigint").alias("total_transactions")),
+            "avg_transaction_price": lambda: self.by_date.agg(F.try_divide(
+                F.sum("price_sum"), F.sum("price_n").cast("double")).alias("avg_transaction_price")),
+            "daily_transaction_volume": lambda: self.by_date.select(
+                "transaction_date", F.col("lines").alias("transactions_per_day")),
+            "total_products": lambda: total_products(self.p),
+            "avg_product_price": lambda: avg_product_price(self.p),
+            "top_categories_by_sales": lambda: self._category("category_sales").orderBy(
+                F.col("category_sales").desc_nulls_last(), F.col("category").asc_nulls_last()),
+            "product_price_distribution": lambda: product_price_distribution(self.p),
+            "monthly_revenue_trend": lambda: self.by_date.groupBy(*ym("transaction_date")).agg(
+                F.sum("revenue").alias("monthly_revenue")),
+            "monthly_active_customers": lambda: self.by_customer_date.groupBy(*ym("order_date")).agg(
+                F.count_distinct("customer_id").alias("active_customers")),
+            "new_customers_per_month": lambda: new_customers_per_month(self.c),
+            "monthly_orders": lambda: self.by_customer_date.groupBy(*ym("order_date")).agg(
+                F.sum("rows").alias("monthly_orders")),
+            "daily_revenue_growth": lambda: _growth(self._daily_revenue()),
+            "daily_orders_and_customers": lambda: self.by_customer_date.groupBy("order_date").agg(
+                F.sum("rows").alias("order_count"), F.count("customer_id").alias("distinct_customers")),
+        }
+
+
+def _growth(daily: DataFrame) -> DataFrame:
+    daily = daily.where(F.col("transaction_date").isNotNull())
+    w = Window.orderBy("transaction_date")
+    with_prev = daily.withColumn("previous_revenue", F.lag("daily_revenue").over(w))
+    growth = F.try_divide(F.col("daily_revenue") - F.col("previous_revenue"), F.col("previous_revenue"))
+    return with_prev.select(
+        "transaction_date", "daily_revenue", "previous_revenue",
+        F.when(F.col("previous_revenue") != 0, growth).alias("revenue_growth"))

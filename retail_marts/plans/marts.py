@@ -9,14 +9,18 @@ in the registry is reported as 'missing' while the rest are still written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.operators import kpis
 from retail_marts.sources import tables
 
-# Marts written by a refresh, in publishing order.
-MART_PLAN: tuple[str, ...] = tuple(kpis.KPIS)
+# Marts written by a refresh, in publishing order, with the date column whose year
+# partitions the mart (None: the mart is replaced whole).
+MART_PLAN: dict[str, str | None] = {name: k.partition_by_year_of for name, k in kpis.KPIS.items()}
 
 REPORT_SCHEMA = "mart string, status string, rows bigint"
 
@@ -39,31 +43,41 @@ def read_mart(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 
 def publish_all(spark: SparkSession, silver_inputs: dict[str, DataFrame], gold_root: str,
-                plan: tuple[str, ...] = MART_PLAN, registry: dict[str, kpis.Kpi] | None = None) -> DataFrame:
+                plan: dict[str, str | None] | None = None,
+                builders: dict[str, Callable[[], DataFrame]] | None = None,
+                parallelism: int = 4) -> DataFrame:
     """Compute and write every planned mart under ``gold_root``; one (mart, status, rows) row
-    per plan entry, rows counted from the written table."""
-    registry = kpis.KPIS if registry is None else registry
-    report = []
-    for name in plan:
-        kpi = registry.get(name)
-        if kpi is None:
-            report.append((name, "missing", 0))
-            continue
+    per plan entry, rows counted from the written table. Marts are derived from shared
+    rollups (three scans of the transaction lines in all) and, being independent, are
+    written by a few concurrent jobs."""
+    plan = MART_PLAN if plan is None else plan
+    rollups = kpis.Rollups(silver_inputs)
+    builders = rollups.marts() if builders is None else builders
+
+    def publish(name: str) -> tuple[str, str, int]:
+        build = builders.get(name)
+        if build is None:
+            return name, "missing", 0
         path = f"{gold_root}/{name}"
-        result = kpi.compute(*[silver_inputs[i] for i in kpi.inputs])
-        publish_mart(result, path, kpi.partition_by_year_of)
-        report.append((name, "written", spark.read.parquet(path).count()))
+        publish_mart(build(), path, plan[name])
+        return name, "written", spark.read.parquet(path).count()
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            report = list(pool.map(publish, plan))
+    finally:
+        rollups.release()
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def register_marts(spark: SparkSession, gold_root: str, namespace: str = "gold",
-                   plan: tuple[str, ...] = MART_PLAN) -> None:
+                   plan: dict[str, str | None] = MART_PLAN) -> None:
     """Name the written marts in the catalog (partitions of year-partitioned marts are
     recovered from storage)."""
-    for name in plan:
+    for name, year_of in plan.items():
         path = f"{gold_root}/{name}"
         if not tables.path_exists(spark, path):
             continue
         tables.register_table(spark, namespace, name, path)
-        if kpis.KPIS.get(name) and kpis.KPIS[name].partition_by_year_of:
+        if year_of:
             spark.catalog.recoverPartitions(f"`{namespace}`.`{name}`")
