@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.operators import kpis
-
 
 def transaction_lines_enriched(t: DataFrame, p: DataFrame, o: DataFrame) -> DataFrame:
     """Each line with its current product's category and the customer of every order row of
@@ -46,28 +44,33 @@ def orders_without_transactions(o: DataFrame, t: DataFrame) -> DataFrame:
     return per_order.join(with_lines, "order_id", "left_anti")
 
 
-def _unknown_revenue(t: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
-    per_key = t.groupBy(key).agg(F.sum("total_price").alias("_rev"))
-    unknown = per_key.join(_known(other, key, "_known"), key, "left").where(F.col("_known").isNull())
-    return unknown.agg(F.sum("_rev").alias(name))
-
-
 def revenue_reconciliation(t: DataFrame, p: DataFrame, o: DataFrame) -> DataFrame:
     """One row: total revenue, the category and customer mart totals, and the revenue lost
-    to unknown products and orders. total = category + unknown products."""
-    parts = [
-        kpis.total_revenue(t),
-        kpis.revenue_by_category(t, p).agg(F.sum("revenue").alias("category_revenue")),
-        kpis.revenue_by_customer(t, o).agg(F.sum("customer_revenue").alias("customer_revenue")),
-        _unknown_revenue(t, p, "product_id", "unknown_product_revenue"),
-        _unknown_revenue(t, o, "order_id", "unknown_order_revenue"),
-    ]
+    to unknown products and orders. total = category + unknown products.
+
+    Lines are aggregated once per product and once per order; every figure is derived from
+    those two aggregates (their exchanges are reused), so the lines are read twice."""
+    by_product = t.groupBy("product_id").agg(F.sum("total_price").alias("_rev"))
+    by_order = t.groupBy("order_id").agg(F.sum("total_price").alias("_rev"))
+    known_products = _known(p, "product_id", "_known")
+    known_orders = _known(o, "order_id", "_known")
+    order_rows = o.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    product_side = by_product.join(known_products, "product_id", "left")
+    order_side = by_order.join(known_orders, "order_id", "left").join(order_rows, "order_id", "left")
+    with_category = product_side.join(
+        p.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("_rows")),
+        "product_id", "left")
+    parts = {
+        "total_revenue": by_product.agg(F.sum("_rev").alias("v")),
+        "category_revenue": with_category.agg(F.sum(F.col("_rev") * F.col("_rows")).alias("v")),
+        "customer_revenue": order_side.agg(F.sum(F.col("_rev") * F.col("_n")).alias("v")),
+        "unknown_product_revenue": product_side.where(F.col("_known").isNull()).agg(F.sum("_rev").alias("v")),
+        "unknown_order_revenue": order_side.where(F.col("_known").isNull()).agg(F.sum("_rev").alias("v")),
+    }
     # Each part is a single row; stacking them as (name, value) and pivoting back avoids a
     # cross join.
-    names = ["total_revenue", "category_revenue", "customer_revenue",
-             "unknown_product_revenue", "unknown_order_revenue"]
     stacked = None
-    for part, name in zip(parts, names):
-        row = part.select(F.lit(name).alias("k"), F.col(name).cast("double").alias("v"))
+    for name, part in parts.items():
+        row = part.select(F.lit(name).alias("k"), F.col("v").cast("double").alias("v"))
         stacked = row if stacked is None else stacked.unionByName(row)
-    return stacked.agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in names])
+    return stacked.agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in parts])
