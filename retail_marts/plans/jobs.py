@@ -149,6 +149,28 @@ def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(layout.bronze("stock"))
 
 
+def _upsert_orders(spark, tables_dir, name, keys, values) -> DataFrame:
+    layout = _layout(spark, name)
+    path = layout.silver(name)
+    facts.upsert_stream(spark, message_stream(spark, tables_dir, "orders"), reports.contracts(spark, tables_dir)["orders"],
+                        path, layout.checkpoint(name), keys, values)
+    return facts.read_upserted(spark, path, [*keys, *values])
+
+
+def orders_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order messages upserted by order id into an order-status table: each order keeps the
+    values of its latest message."""
+    return _upsert_orders(spark, tables_dir, "order_status", ("order_id",),
+                          ("customer_id", "product_id", "order_date", "status")).select(
+        "order_id", "customer_id", "product_id", "order_date", "status")
+
+
+def order_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order messages upserted on (order_id, status): one row per status an order reached."""
+    return _upsert_orders(spark, tables_dir, "order_status_events", ("order_id", "status"),
+                          ("customer_id", "product_id", "order_date"))
+
+
 # ---- gold ----------------------------------------------------------------------------------
 
 def stored_silver_inputs(spark: SparkSession, layout: Layout, tables_dir: str) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.contracts import TableContract
-from retail_marts.operators import audit, quality
+from retail_marts.operators import audit, quality, scd
 from retail_marts.plans.silver import Layout, LoadOutcome
 from retail_marts.sources import messages, tables
 
@@ -106,3 +106,29 @@ def land_topic(source: DataFrame, contract: TableContract, path: str, checkpoint
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(path)
+
+
+def upsert_stream(spark: SparkSession, source: DataFrame, contract: TableContract, table_path: str,
+                  checkpoint: str, keys: tuple[str, ...], values: tuple[str, ...]) -> None:
+    """Upsert decoded messages into a keyed table that keeps each key's latest message
+    (greatest timestamp, then partition, then offset). Each micro-batch merges into the
+    current snapshot and writes the next one; because the merge keeps the latest row by
+    message position, a replayed or re-split batch gives the same table. Rows with a NULL
+    key part never match and are left out."""
+    decoded = messages.decode_messages(source, contract, keep=("timestamp", "partition", "offset"))
+    order = ("_ts", "_partition", "_offset")
+    positioned = decoded.withColumnsRenamed({"timestamp": "_ts", "partition": "_partition", "offset": "_offset"})
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.where(~quality.null_key(list(keys))).select(*keys, *values, *order)
+        current = tables.read_versioned(spark, table_path)
+        merged = scd.upsert_latest(current, keyed, list(keys), list(order), list(values))
+        tables.write_versioned(merged.select(*keys, *values, *order), table_path)
+
+    writer = positioned.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def read_upserted(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
+    return tables.read_versioned(spark, table_path).select(*columns)
