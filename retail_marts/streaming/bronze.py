@@ -80,18 +80,22 @@ def json_bronze_stream(spark: SparkSession, landing_path: str, contract: TableCo
     the line kept in ``_rescued_data``. Fields are typed by the contract with the same
     kind-checked, case-sensitive rules as message decoding."""
     lines = (spark.readStream.format("text").option("pathGlobFilter", glob).load(landing_path)
-             .where(F.trim(F.col("value")) != ""))
+             .where(F.col("value") != ""))
     parsed = json_fields.parse_payload(F.col("value"))
     kind = F.schema_of_variant(parsed)
-    elements = (F.when(kind.startswith("OBJECT"), F.array(parsed))
-                .when(kind.startswith("ARRAY"), F.try_variant_get(parsed, "$", "array<variant>")))
+    is_array = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
+    is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    # One element per object; none for an empty array; one NULL element for any other line.
+    elements = (F.when(is_object, F.array(parsed))
+                .when(is_array, F.try_variant_get(parsed, "$", "array<variant>"))
+                .otherwise(F.array(F.lit(None).cast("variant"))))
     staged = lines.select(
         F.col("_metadata.file_path").alias("_source_file"),
-        F.when(elements.isNull(), F.col("value")).alias("_rescued_data"),
-        F.explode_outer(elements).alias("_element"))
+        F.when(~is_object & ~is_array, F.col("value")).alias("_rescued_data"),
+        F.explode(elements).alias("_element"))
     element = F.col("_element")
-    is_object = json_fields.payload_is_object(element)
-    typed = [F.when(is_object, json_fields.typed_value(F.try_variant_get(element, f"$['{n}']", "variant"), t)).alias(n)
+    element_is_object = json_fields.payload_is_object(element)
+    typed = [F.when(element_is_object, json_fields.typed_value(F.try_variant_get(element, f"$['{n}']", "variant"), t)).alias(n)
              for n, t in contract.types.items()]
     return staged.select(*typed, "_rescued_data", "_source_file", F.current_timestamp().alias("_ingest_time"))
 
