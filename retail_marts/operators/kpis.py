@@ -343,3 +343,14 @@ def _growth(daily: DataFrame) -> DataFrame:
     return with_prev.select(
         "transaction_date", "daily_revenue", "previous_revenue",
         F.when(F.col("previous_revenue") != 0, growth).alias("revenue_growth"))
+
+
+def stock_levels_current(stock: DataFrame) -> DataFrame:
+    """Latest stock message per product id (greatest timestamp, then partition, then offset):
+    the value as sent and, when it is a whole number, as an integer on-hand quantity."""
+    from retail_marts.operators.scd import latest_per_key
+    keyed = stock.where(F.col("id").isNotNull())
+    latest = latest_per_key(keyed, ["id"], ["timestamp", "partition", "offset"], ["value"])
+    on_hand = F.when(F.col("value").rlike(r"^[+-]?[0-9]+$"), F.col("value").try_cast("bigint"))
+    return latest.select(F.col("id").alias("product_id"), on_hand.alias("on_hand"),
+                         F.col("value").alias("raw_value"), F.col("timestamp").alias("as_of"))

@@ -308,3 +308,11 @@ SCD2_EXPIRE_OR_INSERT_SQL = _PRODUCT_BATCHES + """, seq AS (
   FROM pb WINDOW w AS (PARTITION BY product_id ORDER BY clock))
 SELECT product_id, product_name, category, price, nxt IS NULL AS is_current,
        coalesce(nxt, clock) AS updated_at FROM seq WHERE rn % 2 = 1"""
+
+STOCK_LEVELS_CURRENT_SQL = f"""WITH sm AS (SELECT partition, "offset", "timestamp" AS ts, {_OBJECT} AS j FROM stock_messages),
+s AS (SELECT partition, "offset", ts, {_str('id')}, {_str('value')} FROM sm)
+SELECT id AS product_id,
+       CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS on_hand,
+       value AS raw_value, ts AS as_of
+FROM s WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, partition DESC, "offset" DESC) = 1"""

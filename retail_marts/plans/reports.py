@@ -144,6 +144,13 @@ def revenue_by_customer_rounded(spark, d):
     return kpis.revenue_by_customer(line_totals_rounded(spark, d), silver_orders(spark, d))
 
 
+def stock_levels_current(spark, d):
+    """Each product's latest on-hand stock level from the stock topic."""
+    decoded = silver.decoded_messages(spark, d, "stock", contracts(spark, d)["stock"],
+                                      keep=("timestamp", "partition", "offset"))
+    return kpis.stock_levels_current(decoded)
+
+
 # ---- keyed order tables --------------------------------------------------------------------
 
 def _orders_with_position(spark, d) -> DataFrame:
