@@ -36,10 +36,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; when the session has none (a
-    local run or a test), a fresh local folder is created and set as the checkpoint dir."""
+    """The shared folder named by ``spark.checkpoint.dir``. Only a local session (a test or
+    a laptop run) without one gets a fresh local folder, set as its checkpoint dir; on a
+    cluster the setting is required, since executors cannot share a machine-local folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="retail-marts-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
