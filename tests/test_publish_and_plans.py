@@ -48,3 +48,10 @@ def test_kpi_plans_have_no_python_udf_or_cartesian_product(spark, small):
 def test_scans_prune_columns(spark, small):
     plan = reports.total_revenue(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:binary>" in plan or "struct<value:binary>" in plan
+
+
+def test_session_sizing():
+    from retail_marts import session
+    assert session.shuffle_partitions(8, 0.1) == 24
+    assert session.shuffle_partitions(4000, 100_000) == 512_001
+    assert session.recommended_conf(8, 1)["spark.sql.adaptive.skewJoin.enabled"] == "true"
