@@ -1,8 +1,8 @@
 """Schema validation, data-quality profiling and quarantine of rows without a key.
 
-Profiling a frame costs one scan for all NULL counts and the row count (a single global
-aggregate) plus one key aggregation for duplicates (partial aggregation makes hot keys
-cheap). Validation compares schemas only and runs no job.
+Profiling a frame costs one scan: a key aggregation that carries the NULL counts along
+(partial aggregation makes hot keys cheap). Validation compares schemas only and runs no
+job.
 """
 
 from __future__ import annotations
@@ -68,17 +68,29 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quality_report(df: DataFrame, contract: TableContract, table_name: str | None = None) -> DataFrame:
-    """Null counts per contract column, duplicated primary keys and row count, in long form.
-    The report never stops a load."""
+    """Null counts per contract column, duplicated primary keys and row count, in long form,
+    from a single pass: rows are grouped by key (partial aggregation absorbs hot keys) with
+    per-column null counts riding along, then folded into the totals. The report never
+    stops a load."""
     name = table_name or contract.name
     cols = [c for c in contract.column_names if c in df.columns]
-    parts = null_and_row_counts(df, cols, name)
-    if contract.keys:
-        dups = duplicate_key_count(df, contract.keys).select(
-            F.lit(name).alias("table_name"), F.lit("duplicate_primary_keys").alias("metric"),
-            F.lit(None).cast("string").alias("column_name"), F.col("duplicate_keys").alias("value"))
-        parts = parts.unionByName(dups)
-    return parts
+    if not contract.keys:
+        return null_and_row_counts(df, cols, name)
+    per_key = df.groupBy(*contract.keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    totals = per_key.agg(
+        F.sum("_rows").alias("rows"), F.count_if(F.col("_rows") > 1).alias("dups"),
+        *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(cols))])
+    none = F.lit(None).cast("string")
+    entries = [F.struct(F.lit("null_count").alias("metric"), F.lit(c).alias("column_name"),
+                        F.coalesce(F.col(f"n{i}"), F.lit(0)).alias("value")) for i, c in enumerate(cols)]
+    entries.append(F.struct(F.lit("duplicate_primary_keys").alias("metric"), none.alias("column_name"),
+                            F.col("dups").alias("value")))
+    entries.append(F.struct(F.lit("row_count").alias("metric"), none.alias("column_name"),
+                            F.coalesce(F.col("rows"), F.lit(0)).alias("value")))
+    return totals.select(F.explode(F.array(*entries)).alias("e")).select(
+        F.lit(name).alias("table_name"), "e.metric", "e.column_name", F.col("e.value").cast("bigint").alias("value"))
 
 
 def null_key(keys: Sequence[str]):

@@ -316,3 +316,13 @@ SELECT id AS product_id,
        value AS raw_value, ts AS as_of
 FROM s WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, partition DESC, "offset" DESC) = 1"""
+
+_NULLS = DQ_NULL_COUNTS_SQL[len(_QUALITY_FRAMES):]
+_DUPS = DQ_DUPLICATE_KEYS_SQL[len(_QUALITY_FRAMES):]
+DQ_REPORT_SQL = _QUALITY_FRAMES + f""", nulls AS ({_NULLS}), dups AS ({_DUPS})
+SELECT table_name, 'null_count' AS metric, column_name, null_count AS value FROM nulls
+UNION ALL SELECT table_name, 'duplicate_primary_keys', NULL, duplicate_keys FROM dups
+UNION ALL SELECT 'customers', 'row_count', NULL, count(*) FROM customer_records
+UNION ALL SELECT 'products', 'row_count', NULL, count(*) FROM product_records
+UNION ALL SELECT 'orders', 'row_count', NULL, count(*) FROM decoded_orders
+UNION ALL SELECT 'transactions', 'row_count', NULL, count(*) FROM decoded_transactions"""
