@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+import threading
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Loads may run concurrently in one application; appends to one log folder are serialized.
+_APPEND_LOCK = threading.Lock()
+
 AUDIT_SCHEMA = "timestamp timestamp, table_name string, status string, message string, record_count bigint"
 
 # Option names whose values are secrets; their values are masked in audit messages.
@@ -30,7 +34,8 @@ def log_audit(spark: SparkSession, audit_path: str, table_name: str, status: str
               message: str = "", record_count: int = 0) -> DataFrame:
     """Append one audit row to the log at ``audit_path`` and return it."""
     row = audit_row(spark, table_name, status, message, record_count)
-    row.coalesce(1).write.mode("append").parquet(audit_path)
+    with _APPEND_LOCK:
+        row.coalesce(1).write.mode("append").parquet(audit_path)
     return row
 
 

@@ -8,6 +8,8 @@ tables are parsed with the same record parser the file ingest uses.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -189,11 +191,19 @@ def refresh_gold(spark: SparkSession, layout: Layout, tables_dir: str) -> DataFr
     return marts.publish_all(spark, inputs, f"{layout.root}/gold")
 
 
+def run_concurrently(*loads) -> list:
+    """Run independent loads (different tables) as concurrent Spark jobs and wait for all."""
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        return [f.result() for f in [pool.submit(load) for load in loads]]
+
+
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the four silver tables, then publish every KPI mart by the fixed plan."""
+    """Load the four silver tables (independent, so concurrently), then publish every KPI
+    mart by the fixed plan."""
     layout = _layout(spark, "gold-refresh")
-    load_customers_into(spark, tables_dir, layout)
-    load_products_into(spark, tables_dir, layout)
-    load_stream_into(spark, tables_dir, layout, "orders")
-    load_stream_into(spark, tables_dir, layout, "transactions", profile=False)
+    run_concurrently(
+        lambda: load_customers_into(spark, tables_dir, layout),
+        lambda: load_products_into(spark, tables_dir, layout),
+        lambda: load_stream_into(spark, tables_dir, layout, "orders"),
+        lambda: load_stream_into(spark, tables_dir, layout, "transactions", profile=False))
     return refresh_gold(spark, layout, tables_dir)

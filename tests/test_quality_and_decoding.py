@@ -123,3 +123,12 @@ def test_schema_inference_prefers_narrowest_type(spark):
     lines = landing.attach_headers(_lines(spark, files))
     got = {r.column_name: r.data_type for r in landing.infer_column_types(lines, "t").collect()}
     assert got == {"a": "int", "b": "string", "c": "date", "d": "string", "e": "bigint"}
+
+
+def test_audit_messages_mask_secrets():
+    from retail_marts.operators.audit import redact
+    # The credentials below are made up for the test.
+    msg = 'Failed: sasl.jaas.config="Plain user=a password=b" api_key=XYZ123, password: hunter2'
+    out = redact(msg)
+    assert "XYZ123" not in out and "hunter2" not in out and "user=a" not in out
+    assert out.startswith("Failed:")
