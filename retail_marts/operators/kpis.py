@@ -354,3 +354,12 @@ def stock_levels_current(stock: DataFrame) -> DataFrame:
     on_hand = F.when(F.col("value").rlike(r"^[+-]?[0-9]+$"), F.col("value").try_cast("bigint"))
     return latest.select(F.col("id").alias("product_id"), on_hand.alias("on_hand"),
                          F.col("value").alias("raw_value"), F.col("timestamp").alias("as_of"))
+
+
+def transaction_arrival_lag(lines: DataFrame) -> DataFrame:
+    """Lines and revenue per arrival lag: whole UTC days between a line's transaction date
+    and the day its message arrived (its create time). It shows how far back a daily mart
+    refresh must reach to pick up late lines; lines without a date form the NULL row."""
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("timestamp")) / 86400).cast("int"))
+    lagged = lines.select(F.datediff(arrival_day, F.col("transaction_date")).alias("lag_days"), "total_price")
+    return lagged.groupBy("lag_days").agg(F.count(F.lit(1)).alias("lines"), F.sum("total_price").alias("revenue"))

@@ -326,3 +326,15 @@ UNION ALL SELECT 'customers', 'row_count', NULL, count(*) FROM customer_records
 UNION ALL SELECT 'products', 'row_count', NULL, count(*) FROM product_records
 UNION ALL SELECT 'orders', 'row_count', NULL, count(*) FROM decoded_orders
 UNION ALL SELECT 'transactions', 'row_count', NULL, count(*) FROM decoded_transactions"""
+
+TRANSACTION_ARRIVAL_LAG_SQL = f"""WITH tm AS (SELECT "timestamp" AS ts, {_OBJECT} AS j FROM transaction_messages),
+d AS (SELECT ts, {_str('transaction_id')},
+             CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract_string(j, '$.quantity') AS INTEGER) END AS quantity,
+             CASE WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  THEN CAST(json_extract_string(j, '$.price') AS DOUBLE) END AS price,
+             {_date('transaction_date')}
+      FROM tm)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER) - transaction_date AS INTEGER) AS lag_days,
+       count(*) AS lines, sum(price * quantity) AS revenue
+FROM d WHERE transaction_id IS NOT NULL GROUP BY 1"""

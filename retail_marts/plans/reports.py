@@ -151,6 +151,13 @@ def stock_levels_current(spark, d):
     return kpis.stock_levels_current(decoded)
 
 
+def transaction_arrival_lag(spark, d):
+    """Transaction lines and revenue by how many days after their date they arrived."""
+    c = contracts(spark, d)["transactions"]
+    decoded = silver.decoded_messages(spark, d, "transactions", c, keep=("timestamp",))
+    return kpis.transaction_arrival_lag(kpis.line_totals(decoded.where(F.col("transaction_id").isNotNull())))
+
+
 # ---- keyed order tables --------------------------------------------------------------------
 
 def _orders_with_position(spark, d) -> DataFrame:
