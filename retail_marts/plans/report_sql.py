@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, over the raw feeds registered as views
+"""Expected-result SQL (DuckDB dialect) for the reports, over the raw feeds registered as views
 under their table names. Written independently of the Spark plans and used by the tests
 to check them. Each constant is named after the report it states.
 """

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Every report with expected-result SQL returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
