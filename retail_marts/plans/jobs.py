@@ -186,9 +186,13 @@ def stored_silver_inputs(spark: SparkSession, layout: Layout, tables_dir: str) -
     }
 
 
-def refresh_gold(spark: SparkSession, layout: Layout, tables_dir: str) -> DataFrame:
+def refresh_gold(spark: SparkSession, layout: Layout, tables_dir: str, namespace: str | None = "gold") -> DataFrame:
+    """Publish every mart from the stored silver tables and name them in the catalog."""
     inputs = stored_silver_inputs(spark, layout, tables_dir)
-    return marts.publish_all(spark, inputs, f"{layout.root}/gold")
+    report = marts.publish_all(spark, inputs, f"{layout.root}/gold")
+    if namespace:
+        marts.register_marts(spark, f"{layout.root}/gold", namespace)
+    return report
 
 
 def run_concurrently(*loads) -> list:

@@ -72,12 +72,8 @@ def publish_all(spark: SparkSession, silver_inputs: dict[str, DataFrame], gold_r
 
 def register_marts(spark: SparkSession, gold_root: str, namespace: str = "gold",
                    plan: dict[str, str | None] = MART_PLAN) -> None:
-    """Name the written marts in the catalog (partitions of year-partitioned marts are
-    recovered from storage)."""
-    for name, year_of in plan.items():
+    """Name every written mart in the catalog as ``namespace.<mart>``."""
+    for name in plan:
         path = f"{gold_root}/{name}"
-        if not tables.path_exists(spark, path):
-            continue
-        tables.register_table(spark, namespace, name, path)
-        if year_of:
-            spark.catalog.recoverPartitions(f"`{namespace}`.`{name}`")
+        if tables.path_exists(spark, path):
+            tables.register_table(spark, namespace, name, path)

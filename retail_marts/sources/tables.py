@@ -80,17 +80,21 @@ def write_versioned(df: DataFrame, root: str) -> str:
 
 def register_table(spark: SparkSession, namespace: str, name: str, location: str,
                    fmt: str = "parquet") -> None:
-    """Idempotently create ``namespace`` and name an existing storage location as a table.
-    Registering the same location again changes nothing; a new location re-points the name."""
+    """Idempotently create ``namespace`` and name an existing storage location as an
+    external table; partitions found under the location are recovered into the catalog.
+    Registering the same location again changes nothing; a new location replaces the
+    table's definition (only catalog metadata is dropped, never data)."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name}`"
-    if not spark.catalog.tableExists(name, namespace):
-        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
-        return
-    current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect() if r.col_name == "Location"]
-    if current and current[0].data_type.rstrip("/") not in (location.rstrip("/"), "file:" + location.rstrip("/")):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        current = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+                   if r.col_name == "Location"]
+        if current and current[0].removeprefix("file:").rstrip("/") == location.removeprefix("file:").rstrip("/"):
+            return
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+    if [c for c in spark.catalog.listColumns(f"{namespace}.{name}") if c.isPartition]:
+        spark.catalog.recoverPartitions(f"{namespace}.{name}")
 
 
 def append_table(df: DataFrame, path: str) -> None:

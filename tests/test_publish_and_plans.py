@@ -55,3 +55,12 @@ def test_session_sizing():
     assert session.shuffle_partitions(8, 0.1) == 24
     assert session.shuffle_partitions(4000, 100_000) == 512_001
     assert session.recommended_conf(8, 1)["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_registered_mart_reads_by_name(spark):
+    root = f"{tables.work_root(spark)}/named-{uuid.uuid4().hex[:8]}"
+    df = spark.createDataFrame([(dt.date(2024, 5, 1), 1.0), (None, 3.0)], "transaction_date date, daily_revenue double")
+    marts.publish_mart(df, f"{root}/revenue_by_day", "transaction_date")
+    for _ in range(2):  # registering twice changes nothing
+        marts.register_marts(spark, root, "gold_test", {"revenue_by_day": "transaction_date"})
+    assert spark.table("gold_test.revenue_by_day").count() == 2
