@@ -27,7 +27,7 @@ from retail_marts.functions.text import (
     split_csv_line,
     strict_iso_date,
 )
-from retail_marts.operators.sizing import broadcast_if_small
+from retail_marts.operators.sizing import broadcast_if_small, spread_for_cpu
 
 SYSTEM_COLUMNS = ("_rescued_data", "_source_file", "_ingest_time")
 LINEAGE_COLUMNS = ("_source_file", "_line_no", "_landed_at")
@@ -39,7 +39,7 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select(
         "source_file", F.col("line").alias("header_line")
     )
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = spread_for_cpu(lines.where((F.col("line_no") > 1) & (F.col("line") != "")))
     # One header per file: broadcast it when the file count is small enough, so the
     # (possibly very large) data lines are never shuffled for this join.
     return data.join(broadcast_if_small(headers, max_rows=50_000), "source_file", "left")

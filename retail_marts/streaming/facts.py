@@ -30,16 +30,18 @@ class BatchLog:
     rows: list[int] = field(default_factory=list)
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_batches(spark: SparkSession, path: str, merge_schema: bool) -> DataFrame | None:
     if not tables.path_exists(spark, path) or not any(
             n.startswith(BATCH_COLUMN + "=") for n in tables.list_names(spark, path)):
         return None
-    return spark.read.option("mergeSchema", True).parquet(path)
+    return spark.read.option("mergeSchema", merge_schema).parquet(path)
 
 
-def read_fact_table(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
-    """Silver fact rows (batch folders merged, the batch id dropped)."""
-    df = _read_batches(spark, path)
+def read_fact_table(spark: SparkSession, path: str, contract: TableContract,
+                    merge_schema: bool = False) -> DataFrame:
+    """Silver fact rows (batch folders read together, the batch id dropped). Schema merging,
+    which reads every file footer, is only needed after an additive schema change."""
+    df = _read_batches(spark, path, merge_schema)
     if df is None:
         return spark.createDataFrame([], contract.schema)
     return df.drop(BATCH_COLUMN)
