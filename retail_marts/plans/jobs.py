@@ -19,7 +19,7 @@ from retail_marts.operators import audit, kpis, quality, scd
 from retail_marts.plans import marts, reports, silver
 from retail_marts.plans.silver import Layout
 from retail_marts.sources import feeds, landing, tables
-from retail_marts.streaming import bronze, facts, topics
+from retail_marts.streaming import bronze, dimensions, facts, topics
 
 SYSTEM_FIELDS = [T.StructField("_rescued_data", T.StringType()), T.StructField("_source_file", T.StringType()),
                  T.StructField("_ingest_time", T.TimestampType())]
@@ -189,16 +189,47 @@ def stored_silver_inputs(spark: SparkSession, layout: Layout, tables_dir: str) -
 def refresh_gold(spark: SparkSession, layout: Layout, tables_dir: str, namespace: str | None = "gold") -> DataFrame:
     """Publish every mart from the stored silver tables and name them in the catalog."""
     inputs = stored_silver_inputs(spark, layout, tables_dir)
-    report = marts.publish_all(spark, inputs, f"{layout.root}/gold")
-    if namespace:
-        marts.register_marts(spark, f"{layout.root}/gold", namespace)
-    return report
+    return marts.publish_all(spark, inputs, f"{layout.root}/gold", namespace=namespace)
 
 
 def run_concurrently(*loads) -> list:
-    """Run independent loads (different tables) as concurrent Spark jobs and wait for all."""
+    """Run independent loads (different tables) as concurrent Spark jobs and wait for all;
+    each load audits its own outcome, so one failing does not stop the others."""
     with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-        return [f.result() for f in [pool.submit(load) for load in loads]]
+        futures = [pool.submit(load) for load in loads]
+    results = []
+    for future in futures:
+        try:
+            results.append(future.result())
+        except Exception as exc:  # a failed stage is already audited by its load
+            results.append(exc)
+    return results
+
+
+def scheduled_refresh(spark: SparkSession, tables_dir: str, layout: Layout,
+                      landing: dict[str, str]) -> DataFrame:
+    """The end-to-end refresh: bronze ingest of every landing folder (``landing`` maps
+    customers and products to their folders), silver loads of the newly ingested records
+    and the fact streams (independent, so concurrent), then every gold mart. A stage that
+    fails is audited as failed and the later stages still run on what is stored. Rerunning
+    with no new input adds no bronze or silver rows and leaves every mart unchanged."""
+    cs = reports.contracts(spark, tables_dir)
+    for outcome in bronze.ingest_all(spark, [(cs[t], folder) for t, folder in landing.items()],
+                                     f"{layout.root}/bronze", f"{layout.root}/_checkpoints/bronze"):
+        if outcome.status != "success":
+            audit.log_audit(spark, layout.audit, f"bronze_{outcome.table_name}", "failed", outcome.message, 0)
+
+    def dimension(table, load):
+        return lambda: dimensions.load_dimension_stream(spark, layout.bronze(table), cs[table], layout,
+                                                        layout.checkpoint(f"silver_{table}"), load)
+
+    def fact(table):
+        return lambda: facts.load_fact_stream(spark, message_stream(spark, tables_dir, table), cs[table], layout,
+                                              layout.checkpoint(f"{table}_stream"), profile=(table == "orders"))
+
+    run_concurrently(dimension("customers", silver.load_customers), dimension("products", silver.load_products),
+                     fact("orders"), fact("transactions"))
+    return refresh_gold(spark, layout, tables_dir)
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Daily and monthly marts are partitioned by ``year`` (derived from their date whe
 has no year column) and written with dynamic partition overwrite, so a publish replaces
 only the years it writes and keeps the others. Every other mart is replaced whole.
 Publishing the same inputs twice leaves every mart unchanged. A plan entry without a KPI
-in the registry is reported as 'missing' while the rest are still written.
+in the registry is reported as 'missing', and one whose write fails as 'failed', while the
+rest are still written.
 """
 
 from __future__ import annotations
@@ -45,12 +46,15 @@ def read_mart(spark: SparkSession, path: str, columns: list[str] | None = None)
 def publish_all(spark: SparkSession, silver_inputs: dict[str, DataFrame], gold_root: str,
                 plan: dict[str, str | None] | None = None,
                 builders: dict[str, Callable[[], DataFrame]] | None = None,
-                parallelism: int = 4) -> DataFrame:
+                parallelism: int = 4, namespace: str | None = None) -> DataFrame:
     """Compute and write every planned mart under ``gold_root``; one (mart, status, rows) row
     per plan entry, rows counted from the written table. Marts are derived from shared
     rollups (three scans of the transaction lines in all) and, being independent, are
-    written by a few concurrent jobs."""
+    written by a few concurrent jobs. With ``namespace``, each mart is also named in the
+    catalog as soon as it is written."""
     plan = MART_PLAN if plan is None else plan
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     rollups = kpis.Rollups(silver_inputs)
     builders = rollups.marts() if builders is None else builders
 
@@ -59,8 +63,13 @@ def publish_all(spark: SparkSession, silver_inputs: dict[str, DataFrame], gold_r
         if build is None:
             return name, "missing", 0
         path = f"{gold_root}/{name}"
-        publish_mart(build(), path, plan[name])
-        return name, "written", spark.read.parquet(path).count()
+        try:
+            publish_mart(build(), path, plan[name])
+            if namespace:
+                tables.register_table(spark, namespace, name, path)
+            return name, "written", spark.read.parquet(path).count()
+        except Exception:  # one mart failing must not stop the others; it is reported
+            return name, "failed", 0
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
