@@ -176,12 +176,23 @@ def order_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- gold ----------------------------------------------------------------------------------
 
 def stored_silver_inputs(spark: SparkSession, layout: Layout, tables_dir: str) -> dict[str, DataFrame]:
+    """The stored silver tables as KPI inputs; a table no load has written yet (its stage
+    failed) reads as empty, so the marts still publish from what is stored."""
     cs = reports.contracts(spark, tables_dir)
-    products = silver.read_silver(spark, layout, "products")
+
+    def dimension(table, extra=()):
+        stored = silver.read_silver(spark, layout, table)
+        if stored is None:
+            schema = T.StructType(list(cs[table].schema.fields) + list(extra))
+            return spark.createDataFrame([], schema)
+        return stored
+
+    products = dimension("products", (T.StructField(scd.IS_CURRENT, T.BooleanType()),
+                                      T.StructField(scd.UPDATED_AT, T.TimestampType())))
     return {
         "t": kpis.line_totals(facts.read_fact_table(spark, layout.silver("transactions"), cs["transactions"])),
         "o": facts.read_fact_table(spark, layout.silver("orders"), cs["orders"]),
-        "c": silver.read_silver(spark, layout, "customers"),
+        "c": dimension("customers"),
         "p": scd.current_rows(products, cs["products"].column_names),
     }
 
