@@ -217,6 +217,22 @@ def run_concurrently(*loads) -> list:
     return results
 
 
+def register_silver(spark: SparkSession, layout: Layout, namespace: str = "silver") -> list[str]:
+    """Name the stored silver tables in the catalog: each dimension at its latest committed
+    snapshot (re-pointed after every merge), each fact table at its batch folders."""
+    named = []
+    for table in ("customers", "products"):
+        versions = tables.committed_versions(spark, layout.silver(table))
+        if versions:
+            tables.register_table(spark, namespace, table, f"{layout.silver(table)}/v={versions[-1]:06d}")
+            named.append(table)
+    for table in ("orders", "transactions"):
+        if tables.path_exists(spark, layout.silver(table)):
+            tables.register_table(spark, namespace, table, layout.silver(table))
+            named.append(table)
+    return named
+
+
 def scheduled_refresh(spark: SparkSession, tables_dir: str, layout: Layout,
                       landing: dict[str, str]) -> DataFrame:
     """The end-to-end refresh: bronze ingest of every landing folder (``landing`` maps
@@ -240,6 +256,7 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str, layout: Layout,
 
     run_concurrently(dimension("customers", silver.load_customers), dimension("products", silver.load_products),
                      fact("orders"), fact("transactions"))
+    register_silver(spark, layout)
     return refresh_gold(spark, layout, tables_dir)
 
 

@@ -27,3 +27,6 @@ def test_failed_stage_is_audited_and_later_stages_run(spark, small):
     log = {(r.table_name, r.status) for r in audit.read_audit(spark, layout.audit).collect()}
     assert ("bronze_products", "failed") in log and ("customers", "success") in log
     assert ("orders", "success") in log and ("transactions", "success") in log
+    assert spark.table("silver.customers").count() == 2
+    assert spark.table("silver.orders").count() == spark.read.parquet(layout.silver("orders")).count()
+    assert spark.table("gold.total_revenue").count() == 1
