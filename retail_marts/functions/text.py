@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma separates two fields only when an even number of double quotes follows it,
-# i.e. when it is not inside a quoted field (RFC 4180).
-CSV_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One RFC 4180 field, preceded by its separating comma: a quoted field (inner quotes
+# doubled, commas allowed) or an unquoted run without commas. Matching against the line
+# with a comma prefixed makes every match non-empty, so empty fields are kept in place.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -27,14 +28,19 @@ def unquote_field(field: Column) -> Column:
     return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
+def raw_fields(line: Column) -> Column:
+    """array<string> of the line's fields as written (quotes kept)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+
+
 def split_csv_line(line: Column) -> Column:
     """array<string> of the line's fields; an empty field is NULL, text is kept as sent."""
-    return F.transform(F.split(line, CSV_FIELD_SEPARATOR, -1), unquote_field)
+    return F.transform(raw_fields(line), unquote_field)
 
 
 def raw_field_count(line: Column) -> Column:
     """Number of fields on a CSV line, quoted commas not counted."""
-    return F.size(F.split(line, CSV_FIELD_SEPARATOR, -1))
+    return F.size(raw_fields(line))
 
 
 def strict_iso_date(text: Column) -> Column:

@@ -46,7 +46,7 @@ silver_t AS (SELECT transaction_id, order_id, product_id, quantity, price, trans
 t AS (SELECT *, price * quantity AS total_price FROM silver_t)"""
 
 # RFC 4180 fields of a line: each match is a comma plus one (possibly quoted) field.
-_FIELDS = ("list_transform(regexp_extract_all(',' || {0}, ',(\"(?:[^\"]|\"\")*\"|[^,\"]*)', 1), "
+_FIELDS = ("list_transform(regexp_extract_all(',' || {0}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
            "lambda x: nullif(CASE WHEN length(x) >= 2 AND x LIKE '\"%\"' "
            "THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END, ''))")
 

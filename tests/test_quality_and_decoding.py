@@ -132,3 +132,12 @@ def test_audit_messages_mask_secrets():
     out = redact(msg)
     assert "XYZ123" not in out and "hunter2" not in out and "user=a" not in out
     assert out.startswith("Failed:")
+
+
+def test_csv_field_splitting_edge_cases(spark):
+    from retail_marts.functions.text import split_csv_line
+    lines = [",a", "a,", "a,,b", '"x, y",z', '"a ""b"" c",d', 'ab"c,d', '""', "", "plain"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.f for r in df.select(split_csv_line(df.line).alias("f")).collect()]
+    assert got == [[None, "a"], ["a", None], ["a", None, "b"], ["x, y", "z"], ['a "b" c', "d"],
+                   ['ab"c', "d"], [None], [None], ["plain"]]
