@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_marts.contracts import TableContract
+from retail_marts.operators.sizing import keep_where
 
 PROBLEM_SCHEMA = "table_name string, column_name string, problem string, expected string, actual string"
 REPORT_SCHEMA = "table_name string, metric string, column_name string, value bigint"
@@ -104,6 +105,6 @@ def split_quarantine(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     """(accepted, quarantined): rows with a NULL key part go to quarantine with
     ``_reason`` 'null_key'; every row lands in exactly one of the two."""
     bad = null_key(keys)
-    accepted = df.where(~bad)
-    quarantined = df.where(bad).withColumn("_reason", F.lit("null_key"))
+    accepted = keep_where(df, ~bad)
+    quarantined = keep_where(df, bad).withColumn("_reason", F.lit("null_key"))
     return accepted, quarantined
