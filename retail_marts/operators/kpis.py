@@ -40,10 +40,12 @@ def _year_month(date_col: str) -> list:
 # ---- revenue -------------------------------------------------------------------------------
 
 def total_revenue(t: DataFrame) -> DataFrame:
+    """Sum of all line totals (NULL totals ignored; returns reduce it)."""
     return t.agg(F.sum("total_price").alias("total_revenue"))
 
 
 def revenue_by_product(t: DataFrame) -> DataFrame:
+    """Revenue per product id of the lines, unknown ids and the NULL id included."""
     return t.groupBy("product_id").agg(F.sum("total_price").alias("revenue"))
 
 
@@ -55,10 +57,12 @@ def _category_sales(t: DataFrame, p: DataFrame, name: str) -> DataFrame:
 
 
 def revenue_by_category(t: DataFrame, p: DataFrame) -> DataFrame:
+    """Revenue per category of the current product; lines with unknown or NULL products drop out."""
     return _category_sales(t, p, "revenue")
 
 
 def revenue_by_day(t: DataFrame) -> DataFrame:
+    """Revenue per transaction date (the NULL date is its own row)."""
     return t.groupBy("transaction_date").agg(F.sum("total_price").alias("daily_revenue"))
 
 
@@ -73,16 +77,19 @@ def revenue_by_customer(t: DataFrame, o: DataFrame) -> DataFrame:
 
 
 def revenue_per_order(t: DataFrame) -> DataFrame:
+    """Revenue per order id seen in the lines."""
     return t.groupBy("order_id").agg(F.sum("total_price").alias("order_revenue"))
 
 
 def average_order_value(t: DataFrame) -> DataFrame:
+    """Sum of order revenues over the number of orders whose revenue is not NULL."""
     per_order = revenue_per_order(t)
     return per_order.agg(
         F.try_divide(F.sum("order_revenue"), F.count("order_revenue").cast("double")).alias("average_order_value"))
 
 
 def monthly_revenue_trend(t: DataFrame) -> DataFrame:
+    """Revenue per (year, month) of the transaction date."""
     return t.groupBy(*_year_month("transaction_date")).agg(F.sum("total_price").alias("monthly_revenue"))
 
 
@@ -101,45 +108,55 @@ def top_categories_by_sales(t: DataFrame, p: DataFrame) -> DataFrame:
 # ---- customers and orders ------------------------------------------------------------------
 
 def total_customers(c: DataFrame) -> DataFrame:
+    """Distinct customer ids of the customer dimension."""
     return c.agg(F.count_distinct("customer_id").alias("total_customers"))
 
 
 def repeat_customers(o: DataFrame) -> DataFrame:
+    """Customers (NULL excluded) with two or more order rows."""
     per_customer = o.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"))
     return per_customer.agg(F.count_if(F.col("n") > 1).cast("bigint").alias("repeat_customers"))
 
 
 def first_order_per_customer(o: DataFrame) -> DataFrame:
+    """Earliest order date per ordering customer."""
     return o.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
 
 
 def total_orders(o: DataFrame) -> DataFrame:
+    """Distinct order ids; a re-sent order counts once."""
     return o.agg(F.count_distinct("order_id").alias("total_orders"))
 
 
 def orders_by_status(o: DataFrame) -> DataFrame:
+    """Order rows per status exactly as sent."""
     return o.groupBy("status").agg(F.count(F.lit(1)).alias("orders_count"))
 
 
 def orders_per_customer(o: DataFrame) -> DataFrame:
+    """Order rows per customer, re-sent messages included."""
     return o.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_per_customer"))
 
 
 def monthly_active_customers(o: DataFrame) -> DataFrame:
+    """Distinct non-NULL customers per (year, month) of order date."""
     return o.groupBy(*_year_month("order_date")).agg(
         F.count_distinct("customer_id").alias("active_customers"))
 
 
 def new_customers_per_month(c: DataFrame) -> DataFrame:
+    """Customers per (year, month) of their join date."""
     return c.groupBy(*_year_month("join_date")).agg(F.count(F.lit(1)).alias("new_customers"))
 
 
 def monthly_orders(o: DataFrame) -> DataFrame:
+    """Order rows per (year, month) of order date."""
     return o.groupBy(*_year_month("order_date")).agg(F.count(F.lit(1)).alias("monthly_orders"))
 
 
 def daily_orders_and_customers(o: DataFrame) -> DataFrame:
+    """Order rows and distinct non-NULL customers per order date."""
     return o.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.count_distinct("customer_id").alias("distinct_customers"))
@@ -148,36 +165,44 @@ def daily_orders_and_customers(o: DataFrame) -> DataFrame:
 # ---- quantities and prices -----------------------------------------------------------------
 
 def average_items_per_order(t: DataFrame) -> DataFrame:
+    """Mean of units per order over orders whose units are not NULL."""
     units = t.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     return units.agg(F.avg("units").alias("average_items_per_order"))
 
 
 def total_quantity_sold(t: DataFrame) -> DataFrame:
+    """Units over all lines (NULL quantities ignored)."""
     return t.agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"))
 
 
 def best_selling_products(t: DataFrame) -> DataFrame:
+    """Units per product, highest first (NULL last), every product kept."""
     per_product = t.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
     return per_product.orderBy(F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc_nulls_last())
 
 
 def total_transactions(t: DataFrame) -> DataFrame:
+    """Lines with a transaction id (every silver line), repeats counted."""
     return t.agg(F.count("transaction_id").alias("total_transactions"))
 
 
 def avg_transaction_price(t: DataFrame) -> DataFrame:
+    """Mean unit sale price over lines, not weighted by quantity."""
     return t.agg(F.avg("price").alias("avg_transaction_price"))
 
 
 def daily_transaction_volume(t: DataFrame) -> DataFrame:
+    """Lines per transaction date."""
     return t.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("transactions_per_day"))
 
 
 def total_products(p: DataFrame) -> DataFrame:
+    """Distinct current products."""
     return p.agg(F.count_distinct("product_id").alias("total_products"))
 
 
 def avg_product_price(p: DataFrame) -> DataFrame:
+    """Mean list price over current products with a price."""
     return p.agg(F.avg("price").alias("avg_product_price"))
 
 
