@@ -64,3 +64,17 @@ def test_registered_mart_reads_by_name(spark):
     for _ in range(2):  # registering twice changes nothing
         marts.register_marts(spark, root, "gold_test", {"revenue_by_day": "transaction_date"})
     assert spark.table("gold_test.revenue_by_day").count() == 2
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_silver_facts_parse_each_payload_once(spark, small):
+    plan = _plan(reports.silver_transactions(spark, small))
+    assert plan.count("from_json(") == 1, plan
+
+
+def test_landing_headers_join_by_broadcast(spark, small):
+    plan = _plan(reports.customer_records(spark, small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
