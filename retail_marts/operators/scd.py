@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_marts.operators.sizing import broadcast_if_small
+
 IS_CURRENT = "is_current"
 UPDATED_AT = "updated_at"
 
@@ -42,7 +44,8 @@ def scd1_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]
     inserted, absent keys are kept. Nothing is deleted. No target means an initial load."""
     if target is None:
         return source
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    source_keys = broadcast_if_small(source.select(*keys), BATCH_KEY_BROADCAST_ROWS)
+    kept = target.join(source_keys, list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -54,6 +57,23 @@ def upsert_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return latest_per_key(rows, keys, order_by, values)
 
 
+# A batch's distinct keys are broadcast (below this many) so that merging it into a large
+# dimension touches only those keys: other rows pass through without a shuffle.
+BATCH_KEY_BROADCAST_ROWS = 5_000_000
+
+
+def _split_existing(existing: DataFrame, batches: DataFrame, keys: Sequence[str], cols: Sequence[str]):
+    """(current rows of keys in the batch, every other existing row): only the former can
+    change, so only they join the per-key sequence."""
+    batch_keys = broadcast_if_small(batches.select(*keys).distinct(), BATCH_KEY_BROADCAST_ROWS)
+    current = existing.where(F.col(IS_CURRENT))
+    touched = current.join(batch_keys, list(keys), "left_semi").select(
+        *cols, F.col(UPDATED_AT).alias("_clock"), F.lit(True).alias("_existing"))
+    untouched = current.join(batch_keys, list(keys), "left_anti").unionByName(
+        existing.where(~F.col(IS_CURRENT))).select(*cols, IS_CURRENT, UPDATED_AT)
+    return touched, untouched
+
+
 def _changed(cols: Sequence[str], w) -> Column:
     same = [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in cols]
     all_same = same[0]
@@ -79,9 +99,7 @@ def scd2_history(batches: DataFrame, keys: Sequence[str], compare: Sequence[str]
     seq = batches.select(*cols, F.col(clock).alias("_clock"), F.lit(False).alias("_existing"))
     closed = None
     if existing is not None:
-        current = existing.where(F.col(IS_CURRENT)).select(
-            *cols, F.col(UPDATED_AT).alias("_clock"), F.lit(True).alias("_existing"))
-        closed = existing.where(~F.col(IS_CURRENT)).select(*cols, IS_CURRENT, UPDATED_AT)
+        current, closed = _split_existing(existing, batches, keys, cols)
         seq = current.unionByName(seq)
         by_key = Window.partitionBy(*keys)
         seq = seq.withColumn("_cur_clock", F.max(F.when(F.col("_existing"), F.col("_clock"))).over(by_key))
@@ -113,9 +131,7 @@ def scd2_expire_or_insert(batches: DataFrame, keys: Sequence[str], values: Seque
     seq = batches.select(*cols, F.col(clock).alias("_clock"), F.lit(False).alias("_existing"))
     closed = None
     if existing is not None:
-        current = existing.where(F.col(IS_CURRENT)).select(
-            *cols, F.col(UPDATED_AT).alias("_clock"), F.lit(True).alias("_existing"))
-        closed = existing.where(~F.col(IS_CURRENT)).select(*cols, IS_CURRENT, UPDATED_AT)
+        current, closed = _split_existing(existing, batches, keys, cols)
         seq = current.unionByName(seq)
     ordered = Window.partitionBy(*keys).orderBy(F.col("_existing").desc(), F.col("_clock"))
     seq = seq.withColumn("_rn", F.row_number().over(ordered)).withColumn(
