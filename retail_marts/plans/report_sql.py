@@ -338,3 +338,15 @@ d AS (SELECT ts, {_str('transaction_id')},
 SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER) - transaction_date AS INTEGER) AS lag_days,
        count(*) AS lines, sum(price * quantity) AS revenue
 FROM d WHERE transaction_id IS NOT NULL GROUP BY 1"""
+
+CSV_HEADER_CHECK_SQL = f"""WITH heads AS (
+  SELECT 'customers' AS table_name, file_name, {_FIELDS.format('line')} AS h FROM customer_files WHERE line_no = 1
+  UNION ALL
+  SELECT 'products', file_name, {_FIELDS.format('line')} FROM product_files WHERE line_no = 1),
+contract AS (SELECT table_name, list(column_name ORDER BY ordinal) AS cols FROM schema_contracts GROUP BY table_name)
+SELECT table_name, file_name,
+       array_to_string(list_filter(cols, lambda x: NOT coalesce(list_contains(h, x), false)), ',') AS missing,
+       array_to_string(list_filter(h, lambda x: NOT list_contains(cols, x)), ',') AS unexpected,
+       h = cols AS same_order,
+       len(list_filter(cols, lambda x: NOT coalesce(list_contains(h, x), false))) = 0 AS passes
+FROM heads JOIN contract USING (table_name)"""
