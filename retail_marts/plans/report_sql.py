@@ -350,3 +350,29 @@ SELECT table_name, file_name,
        h = cols AS same_order,
        len(list_filter(cols, lambda x: NOT coalesce(list_contains(h, x), false))) = 0 AS passes
 FROM heads JOIN contract USING (table_name)"""
+
+_INT = "regexp_full_match(v, '[+-]?[0-9]+')"
+BRONZE_SCHEMA_INFERENCE_SQL = f"""WITH lines AS (
+  SELECT 'customers' AS t, file_name, line_no, line FROM customer_files
+  UNION ALL SELECT 'products', file_name, line_no, line FROM product_files),
+heads AS (SELECT t, file_name, {_FIELDS.format('line')} AS h FROM lines WHERE line_no = 1),
+data AS (SELECT l.t, {_FIELDS.format('l.line')} AS f, hd.h FROM lines l JOIN heads hd USING (t, file_name)
+         WHERE l.line_no > 1 AND l.line <> ''),
+pairs AS (SELECT t, unnest(h) AS column_name, unnest(f) AS v FROM data),
+agg AS (
+  SELECT t, column_name, count(v) AS n,
+         bool_and(v IS NULL OR ({_INT} AND TRY_CAST(v AS INTEGER) IS NOT NULL)) AS is_int,
+         bool_and(v IS NULL OR ({_INT} AND TRY_CAST(v AS BIGINT) IS NOT NULL)) AS is_bigint,
+         bool_and(v IS NULL OR (regexp_full_match(v, '[+-]?[0-9]+(\\.[0-9]+)?') AND TRY_CAST(v AS DOUBLE) IS NOT NULL))
+           AS is_double,
+         bool_and(v IS NULL OR (regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(v AS DATE) IS NOT NULL))
+           AS is_date,
+         bool_and(v IS NULL OR (regexp_full_match(v,
+           '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?')
+           AND TRY_CAST(v AS TIMESTAMP) IS NOT NULL)) AS is_ts
+  FROM pairs WHERE column_name IS NOT NULL GROUP BY 1, 2)
+SELECT t AS table_name, column_name,
+       CASE WHEN n = 0 THEN 'string' WHEN is_int THEN 'int' WHEN is_bigint THEN 'bigint'
+            WHEN is_double THEN 'double' WHEN is_date THEN 'date' WHEN is_ts THEN 'timestamp'
+            ELSE 'string' END AS data_type
+FROM agg"""

@@ -269,6 +269,13 @@ def rescued_records(spark, d):
     return _union_all(parts)
 
 
+def bronze_schema_inference(spark, d):
+    """Column types inferred from every value of every landing file (not stored)."""
+    parts = [landing.infer_column_types(landing.attach_headers(feeds.landing_lines(spark, d, name)), name)
+             for name in ("customers", "products")]
+    return parts[0].unionByName(parts[1])
+
+
 def csv_header_check(spark, d):
     cs = contracts(spark, d)
     return _union_all([landing.header_check(feeds.landing_lines(spark, d, name), cs[name])
