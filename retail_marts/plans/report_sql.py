@@ -376,3 +376,13 @@ SELECT t AS table_name, column_name,
             WHEN is_double THEN 'double' WHEN is_date THEN 'date' WHEN is_ts THEN 'timestamp'
             ELSE 'string' END AS data_type
 FROM agg"""
+
+# Decoded orders and transactions carry their contract types, so only the landing tables,
+# typed by inference, can show problems.
+SCHEMA_VALIDATE_SQL = f"""WITH inferred AS ({BRONZE_SCHEMA_INFERENCE_SQL})
+SELECT c.table_name, c.column_name,
+       CASE WHEN i.column_name IS NULL THEN 'missing' ELSE 'type' END AS problem,
+       c.data_type AS expected, i.data_type AS actual
+FROM schema_contracts c
+LEFT JOIN inferred i ON i.table_name = c.table_name AND i.column_name = c.column_name
+WHERE c.table_name IN ('customers', 'products') AND (i.column_name IS NULL OR i.data_type <> c.data_type)"""

@@ -276,6 +276,12 @@ def bronze_schema_inference(spark, d):
     return parts[0].unionByName(parts[1])
 
 
+def schema_validate(spark, d):
+    """Schema problems of the silver inputs against their contracts (see the load jobs)."""
+    from retail_marts.plans import jobs
+    return jobs.schema_validate(spark, d)
+
+
 def csv_header_check(spark, d):
     cs = contracts(spark, d)
     return _union_all([landing.header_check(feeds.landing_lines(spark, d, name), cs[name])
