@@ -386,3 +386,34 @@ SELECT c.table_name, c.column_name,
 FROM schema_contracts c
 LEFT JOIN inferred i ON i.table_name = c.table_name AND i.column_name = c.column_name
 WHERE c.table_name IN ('customers', 'products') AND (i.column_name IS NULL OR i.data_type <> c.data_type)"""
+
+TOPIC_LANDING_SQL = f"""WITH sm AS (SELECT {_OBJECT} AS j FROM stock_messages)
+SELECT {_str('id')}, {_str('value')} FROM sm"""
+
+_DATA_LINES = """(SELECT count(*) FROM {0} WHERE line_no > 1 AND line <> '')"""
+BRONZE_LOAD_ALL_SQL = f"""SELECT 'customers' AS table_name, 'success' AS status, {_DATA_LINES.format('customer_files')} AS rows_added
+UNION ALL SELECT 'products', 'success', {_DATA_LINES.format('product_files')}"""
+REGISTER_LAYER_TABLES_SQL = f"""SELECT 'bronze' AS namespace, 'customers' AS table_name, {_DATA_LINES.format('customer_files')} AS row_count
+UNION ALL SELECT 'bronze', 'products', {_DATA_LINES.format('product_files')}"""
+
+_NEW_YEAR = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+ORDERS_SCHEMA_EVOLUTION_SQL = f"""WITH om AS (SELECT "timestamp" AS ts, {_OBJECT} AS j FROM order_messages),
+d AS (SELECT ts, {_str('order_id')}, {_str('customer_id')}, {_str('product_id')}, {_date('order_date')},
+             {_str('status')}, {_str('channel')} FROM om)
+SELECT order_id, customer_id, product_id, order_date, status,
+       CASE WHEN ts >= {_NEW_YEAR} THEN channel END AS channel
+FROM d WHERE order_id IS NOT NULL"""
+
+REVENUE_BY_DAY_INCREMENTAL_SQL = f"""WITH tm AS (SELECT "timestamp" AS ts, {_OBJECT} AS j FROM transaction_messages),
+d AS (SELECT ts, {_str('transaction_id')},
+             CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract_string(j, '$.quantity') AS INTEGER) END AS quantity,
+             CASE WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  THEN CAST(json_extract_string(j, '$.price') AS DOUBLE) END AS price,
+             {_date('transaction_date')}
+      FROM tm),
+t AS (SELECT ts, transaction_date, price * quantity AS total_price FROM d WHERE transaction_id IS NOT NULL)
+SELECT transaction_date, sum(total_price) AS daily_revenue FROM t
+WHERE ts < {_NEW_YEAR} AND (transaction_date IS NULL OR transaction_date < DATE '2025-01-01') GROUP BY 1
+UNION ALL
+SELECT transaction_date, sum(total_price) FROM t WHERE transaction_date >= DATE '2025-01-01' GROUP BY 1"""
