@@ -417,3 +417,16 @@ SELECT transaction_date, sum(total_price) AS daily_revenue FROM t
 WHERE ts < {_NEW_YEAR} AND (transaction_date IS NULL OR transaction_date < DATE '2025-01-01') GROUP BY 1
 UNION ALL
 SELECT transaction_date, sum(total_price) FROM t WHERE transaction_date >= DATE '2025-01-01' GROUP BY 1"""
+
+# The publish report: every planned mart written, with as many rows as its KPI returns.
+_MARTS = ("total_revenue", "revenue_by_product", "revenue_by_category", "revenue_by_day", "revenue_by_customer",
+          "revenue_per_order", "average_order_value", "total_customers", "repeat_customers",
+          "first_order_per_customer", "total_orders", "orders_by_status", "orders_per_customer",
+          "average_items_per_order", "total_quantity_sold", "best_selling_products", "total_transactions",
+          "avg_transaction_price", "daily_transaction_volume", "total_products", "avg_product_price",
+          "top_categories_by_sales", "product_price_distribution", "monthly_revenue_trend",
+          "monthly_active_customers", "new_customers_per_month", "monthly_orders", "daily_revenue_growth",
+          "daily_orders_and_customers")
+GOLD_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, 'written' AS status, (SELECT count(*) FROM ({globals()[name.upper() + '_SQL']})) AS rows"
+    for name in _MARTS)
