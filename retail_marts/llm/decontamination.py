@@ -24,7 +24,7 @@ END = ""  # the posting that marks where a document ends; its position is the nu
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    return F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     candidates = stored(
         _aligned(index, items, 0).join(items.select("item", "item_id", "words", "length"), "item")
         .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "starts", "words", "length")).alias("candidates")), "candidates")
-    text = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", words(F.col("text")).alias("own"), "candidates")
+    text = stored(docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", words(F.col("text")).alias("own"), "candidates"), "suspects")
     exact = text.select("doc_id", F.filter(F.transform("candidates", lambda c: F.struct(
         c["item_id"].alias("item_id"), c["length"].alias("length"),
         F.transform(F.filter(c["starts"], lambda s: (s + c["shift"] >= 0) & (F.slice("own", F.greatest(s + c["shift"], F.lit(0)) + 1, c["length"]) == F.slice(c["words"], s + 1, c["length"]))),
