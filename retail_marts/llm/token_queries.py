@@ -29,11 +29,15 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str |
     ).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def document_ids(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, ids, n_tokens): the byte-level BPE ids of each text, packed four bytes an id."""
+    ranks = _vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
+    return docs.select("doc_id", encoded(spark, ranks, F.col("text")).alias("ids")).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+
+
 def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document the number and digest of its byte-level BPE ids, and the digest of the bytes that
     the ids decode to, which equals that of the text."""
     ranks = _vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
-    ids = read_table(spark, folder, "documents").select("doc_id", encoded(spark, ranks, F.col("text")).alias("ids"))
-    return ids.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, ranks, F.col("ids")), 256).alias("decoded_sha256"))
+    return document_ids(spark, read_table(spark, folder, "documents"), tokenizer_dir).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded(spark, ranks, F.col("ids")), 256).alias("decoded_sha256"))
