@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm import classifier_queries as classifiers
 from retail_marts.llm.decontamination import phrase_matches
+from retail_marts.llm.id_filter import drop_listed
 from retail_marts.llm.jaccard_join import near_duplicates
 from retail_marts.llm.quality import quality_score
 from retail_marts.llm.storage import read_table, stored
@@ -32,14 +33,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates."""
-    copies = near_duplicates(docs).where("class_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = stored(near_duplicates(docs).where("class_id != doc_id").select("doc_id"), "copies")
+    return drop_listed(docs, copies, "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of any benchmark item."""
-    leaks = phrase_matches(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = stored(phrase_matches(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id"), "leaks")
+    return drop_listed(docs, leaks, "doc_id")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.llm.id_filter import join_listed
 from retail_marts.llm.storage import stored
 
 WINDOW = 10
@@ -84,7 +85,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     candidates = stored(
         _aligned(index, items, 0).join(items.select("item", "item_id", "words", "length"), "item")
         .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "starts", "words", "length")).alias("candidates")), "candidates")
-    text = stored(docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", words(F.col("text")).alias("own"), "candidates"), "suspects")
+    text = stored(join_listed(docs.select("doc_id", "text"), candidates, "doc_id").select("doc_id", words(F.col("text")).alias("own"), "candidates"), "suspects")
     exact = text.select("doc_id", F.filter(F.transform("candidates", lambda c: F.struct(
         c["item_id"].alias("item_id"), c["length"].alias("length"),
         F.transform(F.filter(c["starts"], lambda s: (s + c["shift"] >= 0) & (F.slice("own", F.greatest(s + c["shift"], F.lit(0)) + 1, c["length"]) == F.slice(c["words"], s + 1, c["length"]))),

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.llm.id_filter import join_listed
 from retail_marts.llm.links import blocks_of, connected_components, smallest_linked
 from retail_marts.llm.storage import stored
 from retail_marts.llm.text_arrays import chunks, mixed, tokens
@@ -159,7 +160,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .withColumn("buckets", F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.coalesce(
             F.element_at(F.map_from_entries(F.transform("found", lambda b: F.struct(b["run"], b["bucket"]))), r), F.lit(0))))
     )
-    texts = docs.select(F.col("doc_id").alias("member"), "text").join(candidates, "member").dropDuplicates(["member"])
+    texts = join_listed(docs.select(F.col("doc_id").alias("member"), "text"), stored(candidates, "candidates"), "member").dropDuplicates(["member"])
     rows = (
         texts.select("member", "copies", "buckets", F.pandas_udf(_packed_shingles, "binary")("text").alias("shingles"), "found")
         .withColumn("b", F.explode("found")).withColumn("part", (F.pmod(F.xxhash64("member"), blocks)).cast("int"))
