@@ -21,7 +21,9 @@ from retail_marts.functions.text import leading_iso_date
 def parse_fields(value: Column, names: Sequence[str]) -> Column:
     """bytes or text -> struct of VARIANT fields named ``names`` (one JSON parse per row)."""
     schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
-    return F.from_json(value.cast("string"), schema)
+    text = value.cast("string")
+    # from_json would overlook text after the object.
+    return F.from_json(F.when(text.rlike(r"\}\s*\z"), text), schema)
 
 
 def parse_payload(value: Column) -> Column:

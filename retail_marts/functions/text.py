@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # One RFC 4180 field, preceded by its separating comma: a quoted field (inner quotes
 # doubled, commas allowed) or an unquoted run without commas. Matching against the line
 # with a comma prefixed makes every match non-empty, so empty fields are kept in place.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive runs keep long fields from filling the matcher's stack.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -38,11 +39,6 @@ def split_csv_line(line: Column) -> Column:
     return F.transform(raw_fields(line), unquote_field)
 
 
-def raw_field_count(line: Column) -> Column:
-    """Number of fields on a CSV line, quoted commas not counted."""
-    return F.size(raw_fields(line))
-
-
 def strict_iso_date(text: Column) -> Column:
     """The date when text is exactly a valid yyyy-mm-dd date, else NULL."""
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))

@@ -15,13 +15,16 @@ AUDIT_SCHEMA = "timestamp timestamp, table_name string, status string, message s
 
 # Option names whose values are secrets; their values are masked in audit messages.
 _SECRET = re.compile(
-    r"(?i)((?:password|passwd|secret|token|api[_.-]?key|access[_.-]?key|sasl\.jaas\.config|credential)s?"
-    r"\s*[=:]\s*)(\"[^\"]*\"|'[^']*'|[^\s,;]+)"
+    r"(?i)((?:password|passwd|secret|token|api[_.-]?key|access[_.-]?key|account[_.-]?key|sasl\.jaas\.config|credential)s?"
+    r"[\"']?\s*[=:]\s*)(\"[^\"]*\"|'[^']*'|[^\s,;]+)"
 )
+_BEARER = re.compile(r"(?i)\b(bearer|basic)\s+[\w.~+/=-]+")
+_USER_INFO = re.compile(r"(?<=://)[^/\s@]+@|\b[^\s:/@]+:[^\s:/@]+@(?=[\w.-]+)")
 
 
 def redact(message: str) -> str:
-    return _SECRET.sub(lambda m: m.group(1) + "***", message or "")
+    message = _USER_INFO.sub("***@", _BEARER.sub(r"\1 ***", message or ""))
+    return _SECRET.sub(lambda m: m.group(1) + "***", message)
 
 
 def audit_row(spark: SparkSession, table_name: str, status: str, message: str = "",

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.operators.sizing import broadcast_if_small
 
 IS_CURRENT = "is_current"
 UPDATED_AT = "updated_at"
@@ -44,7 +43,7 @@ def scd1_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]
     inserted, absent keys are kept. Nothing is deleted. No target means an initial load."""
     if target is None:
         return source
-    source_keys = broadcast_if_small(source.select(*keys), BATCH_KEY_BROADCAST_ROWS)
+    source_keys = source.select(*keys)
     kept = target.join(source_keys, list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
@@ -57,15 +56,10 @@ def upsert_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return latest_per_key(rows, keys, order_by, values)
 
 
-# A batch's distinct keys are broadcast (below this many) so that merging it into a large
-# dimension touches only those keys: other rows pass through without a shuffle.
-BATCH_KEY_BROADCAST_ROWS = 5_000_000
-
-
 def _split_existing(existing: DataFrame, batches: DataFrame, keys: Sequence[str], cols: Sequence[str]):
     """(current rows of keys in the batch, every other existing row): only the former can
     change, so only they join the per-key sequence."""
-    batch_keys = broadcast_if_small(batches.select(*keys).distinct(), BATCH_KEY_BROADCAST_ROWS)
+    batch_keys = batches.select(*keys).distinct()
     current = existing.where(F.col(IS_CURRENT))
     touched = current.join(batch_keys, list(keys), "left_semi").select(
         *cols, F.col(UPDATED_AT).alias("_clock"), F.lit(True).alias("_existing"))

@@ -1,4 +1,4 @@
-"""Plan-shaping helpers: size-checked broadcast, spreading under-partitioned input over
+"""Plan-shaping helpers: spreading under-partitioned input over
 all cores, and a filter that keeps expensive projections from being recomputed."""
 
 from __future__ import annotations
@@ -7,17 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged so the
-    planner falls back to a shuffle join (with AQE skew handling). The check reads at most
-    ``max_rows + 1`` rows."""
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Before CPU-heavy per-row work (JSON or CSV parsing), spread an input that has fewer
     partitions than the cluster has cores (a few large row groups) round-robin over all

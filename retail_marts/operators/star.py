@@ -11,18 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.operators.sizing import broadcast_if_small
-
-# Row-level joins on product_id meet a hot product (a large share of all lines); the
-# product side is a dimension, so it is broadcast when it is within this many rows and
-# the lines are never shuffled by product. Beyond it, AQE's skew join splits the hot key.
-PRODUCT_BROADCAST_ROWS = 2_000_000
-
 
 def transaction_lines_enriched(t: DataFrame, p: DataFrame, o: DataFrame) -> DataFrame:
     """Each line with its current product's category and the customer of every order row of
     its order (an order sent three times triples its lines). Unmatched lines drop out."""
-    products = broadcast_if_small(p.select("product_id", "category"), PRODUCT_BROADCAST_ROWS)
+    products = p.select("product_id", "category")
     with_category = t.join(products, "product_id", "inner")
     enriched = with_category.join(o.select("order_id", "customer_id"), "order_id", "inner")
     return enriched.select(
@@ -36,7 +29,7 @@ def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 def orphan_transaction_lines(t: DataFrame, p: DataFrame, o: DataFrame) -> DataFrame:
     """Lines whose order or product is unknown (or NULL), with which side is missing."""
-    known_products = broadcast_if_small(_known(p, "product_id", "_has_product"), PRODUCT_BROADCAST_ROWS)
+    known_products = _known(p, "product_id", "_has_product")
     flagged = (t.join(_known(o, "order_id", "_has_order"), "order_id", "left")
                 .join(known_products, "product_id", "left"))
     missing_order = F.col("_has_order").isNull()

@@ -31,7 +31,10 @@ def _layout(spark: SparkSession, name: str) -> Layout:
 
 def message_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """The message table of ``table`` offered as a topic stream."""
-    return topics.topic_stream(spark, path=tables_dir, glob=f"{feeds.MESSAGE_FEEDS[table]}.parquet")
+    name = f"{feeds.MESSAGE_FEEDS[table]}.parquet"
+    if tables.is_folder(spark, f"{tables_dir}/{name}"):
+        return topics.topic_stream(spark, path=f"{tables_dir}/{name}")
+    return topics.topic_stream(spark, path=tables_dir, glob=name)
 
 
 # ---- bronze --------------------------------------------------------------------------------
@@ -200,7 +203,7 @@ def stored_silver_inputs(spark: SparkSession, layout: Layout, tables_dir: str) -
 def refresh_gold(spark: SparkSession, layout: Layout, tables_dir: str, namespace: str | None = "gold") -> DataFrame:
     """Publish every mart from the stored silver tables and name them in the catalog."""
     inputs = stored_silver_inputs(spark, layout, tables_dir)
-    return marts.publish_all(spark, inputs, f"{layout.root}/gold", namespace=namespace)
+    return marts.publish_all(spark, inputs, f"{layout.root}/gold", namespace=namespace, audit_path=layout.audit)
 
 
 def run_concurrently(*loads) -> list:

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.operators import kpis
+from retail_marts.operators import audit, kpis
 from retail_marts.sources import tables
 
 # Marts written by a refresh, in publishing order, with the date column whose year
@@ -46,12 +46,13 @@ def read_mart(spark: SparkSession, path: str, columns: list[str] | None = None)
 def publish_all(spark: SparkSession, silver_inputs: dict[str, DataFrame], gold_root: str,
                 plan: dict[str, str | None] | None = None,
                 builders: dict[str, Callable[[], DataFrame]] | None = None,
-                parallelism: int = 4, namespace: str | None = None) -> DataFrame:
+                parallelism: int = 4, namespace: str | None = None,
+                audit_path: str | None = None) -> DataFrame:
     """Compute and write every planned mart under ``gold_root``; one (mart, status, rows) row
     per plan entry, rows counted from the written table. Marts are derived from shared
     rollups (three scans of the transaction lines in all) and, being independent, are
     written by a few concurrent jobs. With ``namespace``, each mart is also named in the
-    catalog as soon as it is written."""
+    catalog as soon as it is written; with ``audit_path``, the error of a failed mart is logged."""
     plan = MART_PLAN if plan is None else plan
     if namespace:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
@@ -64,11 +65,15 @@ def publish_all(spark: SparkSession, silver_inputs: dict[str, DataFrame], gold_r
             return name, "missing", 0
         path = f"{gold_root}/{name}"
         try:
-            publish_mart(build(), path, plan[name])
-            if namespace:
+            mart = build()
+            publish_mart(mart, path, plan[name])
+            rows = spark.read.schema(mart.schema).parquet(path).count()
+            if namespace and (rows or plan[name] is None):  # an empty partitioned mart has no file to name yet
                 tables.register_table(spark, namespace, name, path)
-            return name, "written", spark.read.parquet(path).count()
-        except Exception:  # one mart failing must not stop the others; it is reported
+            return name, "written", rows
+        except Exception as exc:  # one mart failing must not stop the others; it is reported
+            if audit_path:
+                audit.log_audit(spark, audit_path, f"gold_{name}", "failed", str(exc) or repr(exc), 0)
             return name, "failed", 0
 
     try:

@@ -132,7 +132,7 @@ def _audited(spark: SparkSession, layout: Layout, table: str, run) -> LoadOutcom
     try:
         outcome = run()
     except Exception as exc:  # an audited load reports failures instead of raising
-        outcome = LoadOutcome(table, "failed", str(exc).splitlines()[0] if str(exc) else repr(exc), 0)
+        outcome = LoadOutcome(table, "failed", str(exc) or repr(exc), 0)
     audit.log_audit(spark, layout.audit, outcome.table_name, outcome.status, outcome.message,
                     outcome.record_count)
     return outcome
@@ -142,16 +142,18 @@ def _audited(spark: SparkSession, layout: Layout, table: str, run) -> LoadOutcom
 def load_customers(spark: SparkSession, records: DataFrame, contract: TableContract, layout: Layout,
                    batch_tag: str = "all") -> LoadOutcome:
     """Validate, profile, quarantine NULL keys, keep the latest record per key, SCD1-merge
-    into the stored silver customers and audit ('Loaded with SCD1')."""
+    into the stored silver customers and audit ('Loaded with SCD1'). Each row keeps the place
+    of its record in the input, so loading an older batch again changes nothing."""
     def run():
         if not quality.validate_schema(records.schema, contract):
             return LoadOutcome(contract.name, "failed", "Schema validation failed", 0)
         src = records.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted, rows = _profile_and_quarantine(spark, src, contract, layout, batch_tag)
-            latest = customers_from_records(accepted, contract)
+            placed = accepted.select(*contract.column_names, *CUSTOMER_ORDER)
             target = tables.read_versioned(spark, layout.silver(contract.name))
-            tables.write_versioned(scd.scd1_upsert(target, latest, contract.keys), layout.silver(contract.name))
+            tables.write_versioned(scd.upsert_latest(target, placed, contract.keys, CUSTOMER_ORDER, contract.value_columns),
+                                   layout.silver(contract.name))
         finally:
             src.unpersist()
         return LoadOutcome(contract.name, "success", "Loaded with SCD1", rows)
@@ -179,4 +181,6 @@ def load_products(spark: SparkSession, records: DataFrame, contract: TableContra
 
 
 def read_silver(spark: SparkSession, layout: Layout, table: str) -> DataFrame | None:
-    return tables.read_versioned(spark, layout.silver(table))
+    """The stored table without the columns that only its merges use; None before the first load."""
+    stored = tables.read_versioned(spark, layout.silver(table))
+    return stored and stored.select(*[c for c in stored.columns if c not in CUSTOMER_ORDER])

@@ -27,7 +27,7 @@ from retail_marts.functions.text import (
     split_csv_line,
     strict_iso_date,
 )
-from retail_marts.operators.sizing import broadcast_if_small, spread_for_cpu
+from retail_marts.operators.sizing import spread_for_cpu
 
 SYSTEM_COLUMNS = ("_rescued_data", "_source_file", "_ingest_time")
 LINEAGE_COLUMNS = ("_source_file", "_line_no", "_landed_at")
@@ -40,9 +40,8 @@ def attach_headers(lines: DataFrame) -> DataFrame:
         "source_file", F.col("line").alias("header_line")
     )
     data = spread_for_cpu(lines.where((F.col("line_no") > 1) & (F.col("line") != "")))
-    # One header per file: broadcast it when the file count is small enough, so the
-    # (possibly very large) data lines are never shuffled for this join.
-    return data.join(broadcast_if_small(headers, max_rows=50_000), "source_file", "left")
+    # One header per file: by its size in bytes, Spark broadcasts it or shuffles both sides.
+    return data.join(headers, "source_file", "left")
 
 
 def read_landing_files(spark: SparkSession, path: str, streaming: bool = False,
@@ -56,6 +55,8 @@ def read_landing_files(spark: SparkSession, path: str, streaming: bool = False,
     reader = reader.format("text").option("wholetext", True).option("pathGlobFilter", glob)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if streaming:  # a file that lands late must be read, however old it is
+        reader = reader.option("maxFileAge", "36500d")
     files = reader.load(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

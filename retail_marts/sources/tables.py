@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -82,7 +87,7 @@ def register_table(spark: SparkSession, namespace: str, name: str, location: str
                    fmt: str = "parquet") -> None:
     """Idempotently create ``namespace`` and name an existing storage location as an
     external table; partitions found under the location are recovered into the catalog.
-    Registering the same location again changes nothing; a new location replaces the
+    Registering the same location again picks up what was written since; a new location replaces the
     table's definition (only catalog metadata is dropped, never data)."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name}`"
@@ -90,11 +95,18 @@ def register_table(spark: SparkSession, namespace: str, name: str, location: str
         current = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
                    if r.col_name == "Location"]
         if current and current[0].removeprefix("file:").rstrip("/") == location.removeprefix("file:").rstrip("/"):
+            _refresh(spark, namespace, name)
             return
         spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+    _refresh(spark, namespace, name)
+
+
+def _refresh(spark: SparkSession, namespace: str, name: str) -> None:
+    """Make partitions and files written since the last look readable by name."""
     if [c for c in spark.catalog.listColumns(f"{namespace}.{name}") if c.isPartition]:
         spark.catalog.recoverPartitions(f"{namespace}.{name}")
+    spark.catalog.refreshTable(f"{namespace}.{name}")
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from retail_marts.contracts import TableContract
 from retail_marts.functions import json_fields
 from retail_marts.sources import landing, tables
+from retail_marts.streaming.topics import NO_AGE_LIMIT
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def ingest_csv(spark: SparkSession, landing_path: str, contract: TableContract,
                bronze_path, checkpoint, contract.name)
         return IngestOutcome(contract.name, "success", _bronze_rows(spark, bronze_path) - before)
     except Exception as exc:  # one table's failure must not stop the others
-        return IngestOutcome(contract.name, "failed", 0, str(exc).splitlines()[0] if str(exc) else repr(exc))
+        return IngestOutcome(contract.name, "failed", 0, str(exc) or repr(exc))
 
 
 def ingest_all(spark: SparkSession, configured: list[tuple[TableContract, str]], bronze_root: str,
@@ -79,7 +80,7 @@ def json_bronze_stream(spark: SparkSession, landing_path: str, contract: TableCo
     gives one row per element); any other line gives one row with every column NULL and
     the line kept in ``_rescued_data``. Fields are typed by the contract with the same
     kind-checked, case-sensitive rules as message decoding."""
-    lines = (spark.readStream.format("text").option("pathGlobFilter", glob).load(landing_path)
+    lines = (spark.readStream.format("text").option("pathGlobFilter", glob).option("maxFileAge", NO_AGE_LIMIT).load(landing_path)
              .where(F.col("value") != ""))
     parsed = json_fields.parse_payload(F.col("value"))
     kind = F.schema_of_variant(parsed)
@@ -107,7 +108,7 @@ def ingest_json(spark: SparkSession, landing_path: str, contract: TableContract,
         _drain(json_bronze_stream(spark, landing_path, contract), bronze_path, checkpoint, contract.name)
         return IngestOutcome(contract.name, "success", _bronze_rows(spark, bronze_path) - before)
     except Exception as exc:
-        return IngestOutcome(contract.name, "failed", 0, str(exc).splitlines()[0] if str(exc) else repr(exc))
+        return IngestOutcome(contract.name, "failed", 0, str(exc) or repr(exc))
 
 
 def infer_and_remember(spark: SparkSession, lines_with_header: DataFrame, table_name: str,

@@ -15,15 +15,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.contracts import TableContract
+from retail_marts.operators import audit
 from retail_marts.plans.silver import Layout, LoadOutcome
 from retail_marts.sources import tables
+from retail_marts.streaming.topics import NO_AGE_LIMIT
 
 Loader = Callable[[SparkSession, DataFrame, TableContract, Layout, str], LoadOutcome]
 
 
 def load_dimension_stream(spark: SparkSession, bronze_path: str, contract: TableContract, layout: Layout,
                           checkpoint: str, load: Loader) -> list[LoadOutcome]:
-    """Merge newly ingested bronze records into silver; one audited load per micro-batch."""
+    """Merge newly ingested bronze records into silver; one audited load per micro-batch. A batch
+    whose load fails stops the run and is loaded again by the next one."""
     if not tables.path_exists(spark, f"{bronze_path}/_spark_metadata"):
         return []
     schema = spark.read.parquet(bronze_path).schema
@@ -31,9 +34,16 @@ def load_dimension_stream(spark: SparkSession, bronze_path: str, contract: Table
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes.append(load(spark, batch, contract, layout, f"{batch_id}"))
+        if outcomes[-1].status == "failed":  # else the checkpoint would move past these records
+            raise RuntimeError(outcomes[-1].message)
 
-    query = (spark.readStream.schema(schema).parquet(bronze_path).writeStream
+    query = (spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(bronze_path).writeStream
              .foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .queryName(f"{contract.name}_bronze_to_silver").trigger(availableNow=True).start())
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except Exception as exc:
+        if not outcomes or outcomes[-1].status != "failed":  # the load has audited its own failure
+            outcomes.append(LoadOutcome(contract.name, "failed", str(exc), 0))
+            audit.log_audit(spark, layout.audit, contract.name, "failed", str(exc), 0)
     return outcomes

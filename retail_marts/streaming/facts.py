@@ -94,7 +94,7 @@ def load_fact_stream(spark: SparkSession, source: DataFrame, contract: TableCont
             outcome = LoadOutcome(name, "success", SUCCESS_MESSAGES.get(name, f"{name.capitalize()} table loaded successfully"),
                                   sum(log.rows))
     except Exception as exc:  # an audited load reports failures instead of raising
-        outcome = LoadOutcome(name, "failed", str(exc).splitlines()[0] if str(exc) else repr(exc), 0)
+        outcome = LoadOutcome(name, "failed", str(exc) or repr(exc), 0)
     audit.log_audit(spark, layout.audit, outcome.table_name, outcome.status, outcome.message, outcome.record_count)
     return outcome
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A file stream ignores files far older than the newest one it has seen; late files must count.
+NO_AGE_LIMIT = "36500d"
+
 TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                 "timestamp timestamp, timestampType int")
 
@@ -21,7 +24,7 @@ def topic_stream(spark: SparkSession, *, kafka_options: dict[str, str] | None =
         return spark.readStream.format("kafka").options(**kafka_options).load()
     if path is None:
         raise ValueError("a topic stream needs kafka_options or a path of message files")
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
