@@ -56,7 +56,7 @@ def _aligned(index: DataFrame, items: DataFrame, slack: int) -> DataFrame:
     found = index.join(probes, "term").select("doc_id", "item", "place", (F.col("position") - F.col("place")).alias("shift"))
     if slack:  # a range of shifts twice the slack wide, each half covered twice, holds any match whole
         half = F.floor(F.col("shift") / (slack + 1)).cast("int")
-        found = found.withColumn("shift", F.explode(F.array(half, half - 1)) * (slack + 1))
+        found = found.withColumn("shift", F.explode(F.array(half * (slack + 1), (half - 1) * (slack + 1))))
     shifts = found.groupBy("doc_id", "item", "shift").agg(F.collect_set("place").alias("found"))
     windows = F.transform(F.filter("windows", lambda w: F.forall(w["places"], lambda p: F.array_contains("found", p))), lambda w: w["start"])
     return shifts.join(items.select("item", "windows"), "item").select("doc_id", "item", "shift", windows.alias("starts")).where("size(starts) > 0")

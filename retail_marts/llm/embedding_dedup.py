@@ -120,7 +120,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
     unit = (
         vectors.select("vec_id", "label", value.alias("v"), norm.alias("norm"))
         .where("vec_id IS NOT NULL AND label IS NOT NULL AND norm > 0 AND norm < double('infinity') AND NOT isnan(norm)")
-        .select("vec_id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("vector"))
+        .select("vec_id", "label", F.transform("v", lambda x: F.try_divide(x, F.col("norm"))).alias("vector"))
     )
     members = stored(unit.groupBy("label", "vector").agg(F.min("vec_id").alias("member"), F.count("*").alias("copies")), "vectors")
     n = members.count()
