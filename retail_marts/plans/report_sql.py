@@ -32,9 +32,9 @@ o AS (SELECT order_id, customer_id, product_id, order_date, status FROM decoded_
       WHERE order_id IS NOT NULL)"""
 
 TRANSACTION_ROWS = f"""
-tm AS (SELECT partition, "offset", {_OBJECT} AS j FROM transaction_messages),
+tm AS (SELECT partition, "offset", "timestamp" AS ts, {_OBJECT} AS j FROM transaction_messages),
 decoded_transactions AS (
-  SELECT partition, "offset", {_str('transaction_id')}, {_str('order_id')}, {_str('product_id')},
+  SELECT partition, "offset", ts, {_str('transaction_id')}, {_str('order_id')}, {_str('product_id')},
          CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT')
               THEN TRY_CAST(json_extract_string(j, '$.quantity') AS INTEGER) END AS quantity,
          CASE WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
@@ -430,3 +430,74 @@ _MARTS = ("total_revenue", "revenue_by_product", "revenue_by_category", "revenue
 GOLD_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS mart, 'written' AS status, (SELECT count(*) FROM ({globals()[name.upper() + '_SQL']})) AS rows"
     for name in _MARTS)
+
+_NEWEST = 'ORDER BY ts DESC, partition DESC, "offset" DESC'
+
+CUSTOMER_CHANGES_AUDIT_SQL = _C + """, b AS (SELECT * FROM customer_records WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, landed_at ORDER BY file_name DESC, line_no DESC) = 1),
+steps AS (SELECT *, lag(name) OVER w AS name_0, lag(email) OVER w AS email_0, lag(join_date) OVER w AS date_0,
+                 row_number() OVER w AS step
+          FROM b WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at NULLS FIRST)),
+f AS (SELECT customer_id, landed_at, 'name' AS field, name_0 AS old_value, name AS new_value FROM steps WHERE step > 1
+      UNION ALL SELECT customer_id, landed_at, 'email', email_0, email FROM steps WHERE step > 1
+      UNION ALL SELECT customer_id, landed_at, 'join_date', CAST(date_0 AS VARCHAR), CAST(join_date AS VARCHAR)
+      FROM steps WHERE step > 1)
+SELECT customer_id, landed_at AS changed_at, field,
+       CASE WHEN new_value IS NULL THEN 'blanked' WHEN old_value IS NULL THEN 'filled'
+            WHEN lower(old_value) = lower(new_value) THEN 're-cased' ELSE 'changed' END AS change, old_value, new_value
+FROM f WHERE old_value IS DISTINCT FROM new_value"""
+
+CUSTOMER_COHORT_RETENTION_SQL = _O + """, m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM o WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+k AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS size FROM k GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS customers,
+       count(*) / any_value(size) AS retention
+FROM m JOIN k USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
+
+NET_REVENUE_BY_MONTH_SQL = _TO + f""", s AS (SELECT order_id, upper(trim(status)) AS status FROM decoded_orders
+  WHERE order_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY order_id {_NEWEST}) = 1),
+l AS (SELECT order_id, transaction_date, coalesce(price * quantity, 0) AS revenue,
+             row_number() OVER (PARTITION BY transaction_id {_NEWEST}) AS age
+      FROM decoded_transactions WHERE transaction_id IS NOT NULL),
+x AS (SELECT transaction_date, revenue, CASE WHEN age > 1 THEN 'resent' WHEN status IN ('CANCELLED', 'RETURNED')
+             THEN lower(status) ELSE 'net' END AS part FROM l LEFT JOIN s USING (order_id))
+SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month, sum(revenue),
+       coalesce(sum(revenue) FILTER (part = 'resent'), 0), coalesce(sum(revenue) FILTER (part = 'cancelled'), 0),
+       coalesce(sum(revenue) FILTER (part = 'returned'), 0), coalesce(sum(revenue) FILTER (part = 'net'), 0)
+FROM x GROUP BY 1, 2"""
+
+ORDER_FULFILMENT_TIMES_SQL = _O + """, e AS (SELECT order_id, min(ts) FILTER (upper(trim(status)) = 'PLACED') AS placed,
+         min(ts) FILTER (upper(trim(status)) = 'SHIPPED') AS shipped,
+         min(ts) FILTER (upper(trim(status)) = 'DELIVERED') AS delivered
+  FROM decoded_orders WHERE order_id IS NOT NULL GROUP BY 1),
+h AS (SELECT placed, CASE WHEN shipped < placed THEN 0 ELSE (epoch_us(shipped) - epoch_us(placed)) // 3600000000 END AS ship,
+             CASE WHEN delivered < placed THEN 0 ELSE (epoch_us(delivered) - epoch_us(placed)) // 3600000000 END AS deliver
+      FROM e WHERE placed IS NOT NULL)
+SELECT CAST(year(placed) AS INTEGER), CAST(month(placed) AS INTEGER), count(*), count(ship), count(deliver),
+       quantile_disc(ship, 0.9), quantile_disc(deliver, 0.9) FROM h GROUP BY 1, 2"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _T + """, b AS (SELECT DISTINCT order_id, product_id FROM silver_t
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+pairs AS (SELECT x.product_id, y.product_id AS companion_id, count(*) AS together
+          FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2)
+SELECT p.product_id, CAST(row_number() OVER (PARTITION BY p.product_id ORDER BY together DESC, companion_id) AS INTEGER) AS rank,
+       companion_id, together, together * (SELECT count(DISTINCT order_id) FROM b) / (n1.n * n2.n) AS lift
+FROM pairs p JOIN n n1 ON n1.product_id = p.product_id JOIN n n2 ON n2.product_id = companion_id
+QUALIFY rank <= 5"""
+
+STOCK_COVER_SQL = _T + f""", sm AS (SELECT partition, "offset", "timestamp" AS ts, {_OBJECT} AS j FROM stock_messages),
+s AS (SELECT partition, "offset", ts, {_str('id')}, {_str('value')} FROM sm),
+d AS (SELECT CAST(max(ts) AS DATE) AS today FROM s),
+k AS (SELECT id AS product_id, ts AS counted_at, CAST(value AS BIGINT) AS counted FROM s
+      WHERE id IS NOT NULL AND regexp_full_match(value, '[0-9]{{1,9}}')
+      QUALIFY row_number() OVER (PARTITION BY id {_NEWEST}) = 1),
+l AS (SELECT product_id, quantity, transaction_date FROM decoded_transactions WHERE transaction_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY transaction_id {_NEWEST}) = 1),
+x AS (SELECT k.product_id, counted_at, counted,
+             coalesce(sum(quantity) FILTER (transaction_date > CAST(counted_at AS DATE) AND transaction_date <= today), 0) AS since,
+             coalesce(sum(quantity) FILTER (transaction_date > today - 28 AND transaction_date <= today), 0) AS month
+      FROM k CROSS JOIN d LEFT JOIN l USING (product_id) GROUP BY 1, 2, 3)
+SELECT product_id, counted_at, counted, CAST(since AS BIGINT), CAST(counted - since AS BIGINT), CAST(month AS BIGINT),
+       CASE WHEN month > 0 THEN greatest(counted - since, 0) * 28 / month END FROM x"""

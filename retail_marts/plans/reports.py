@@ -9,11 +9,14 @@ history whose current rows feed the product KPIs.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.contracts import TableContract
-from retail_marts.operators import kpis, quality, star
+from retail_marts.operators import insights, kpis, quality, star
+from retail_marts.operators.sizing import keep_where
 from retail_marts.plans import silver
 from retail_marts.sources import feeds, landing, messages
 
@@ -158,6 +161,53 @@ def transaction_arrival_lag(spark, d):
     return kpis.transaction_arrival_lag(kpis.line_totals(decoded.where(F.col("transaction_id").isNotNull())))
 
 
+# ---- customers, orders and products over time ----------------------------------------------
+
+def _with_position(spark, d, table: str) -> DataFrame:
+    """Decoded messages of ``table`` that have a key, each with its position in the topic."""
+    c = contracts(spark, d)[table]
+    return keep_where(silver.decoded_messages(spark, d, table, c, keep=insights.POSITION), ~quality.null_key(c.keys))
+
+
+def customer_changes_audit(spark, d):
+    """What changed in each customer's record from one landing batch to the next."""
+    c = contracts(spark, d)["customers"]
+    return insights.customer_changes(customer_records(spark, d), "customer_id", c.value_columns)
+
+
+def customer_cohort_retention(spark, d):
+    """The share of each month's new customers that orders again in later months."""
+    return insights.cohort_retention(silver_orders(spark, d))
+
+
+def net_revenue_by_month(spark, d):
+    """How reported revenue shrinks once re-sent, cancelled and returned lines are taken out."""
+    lines = kpis.line_totals(_with_position(spark, d, "transactions"))
+    return insights.net_revenue_by_month(lines, orders_latest_status(spark, d)).select(
+        "year", "month", "reported_revenue", "resent_revenue", "cancelled_revenue", "returned_revenue", "net_revenue")
+
+
+def order_fulfilment_times(spark, d):
+    """How many orders of each month were shipped and delivered, and how fast."""
+    return insights.order_fulfilment_times(_with_position(spark, d, "orders"))
+
+
+def products_bought_together(spark, d):
+    """Each product's five most frequent companions in an order."""
+    return insights.products_bought_together(silver_transactions(spark, d))
+
+
+def repurchase_scores(spark, d, quarter: date = date(2025, 10, 1)):
+    """How likely each customer is to order in the quarter that starts at ``quarter``."""
+    return insights.repurchase_scores(silver_orders(spark, d), quarter)
+
+
+def stock_cover(spark, d):
+    """How many days each product's stock will last, for reordering."""
+    stock = silver.decoded_messages(spark, d, "stock", contracts(spark, d)["stock"], keep=insights.POSITION)
+    return insights.stock_cover(stock, _with_position(spark, d, "transactions"))
+
+
 # ---- keyed order tables --------------------------------------------------------------------
 
 def _orders_with_position(spark, d) -> DataFrame:
