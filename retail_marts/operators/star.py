@@ -50,29 +50,17 @@ def revenue_reconciliation(t: DataFrame, p: DataFrame, o: DataFrame) -> DataFram
     """One row: total revenue, the category and customer mart totals, and the revenue lost
     to unknown products and orders. total = category + unknown products.
 
-    Lines are aggregated once per product and once per order; every figure is derived from
-    those two aggregates (their exchanges are reused), so the lines are read twice."""
-    by_product = t.groupBy("product_id").agg(F.sum("total_price").alias("_rev"))
-    by_order = t.groupBy("order_id").agg(F.sum("total_price").alias("_rev"))
-    known_products = _known(p, "product_id", "_known")
-    known_orders = _known(o, "order_id", "_known")
-    order_rows = o.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    product_side = by_product.join(known_products, "product_id", "left")
-    order_side = by_order.join(known_orders, "order_id", "left").join(order_rows, "order_id", "left")
-    with_category = product_side.join(
-        p.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("_rows")),
-        "product_id", "left")
-    parts = {
-        "total_revenue": by_product.agg(F.sum("_rev").alias("v")),
-        "category_revenue": with_category.agg(F.sum(F.col("_rev") * F.col("_rows")).alias("v")),
-        "customer_revenue": order_side.agg(F.sum(F.col("_rev") * F.col("_n")).alias("v")),
-        "unknown_product_revenue": product_side.where(F.col("_known").isNull()).agg(F.sum("_rev").alias("v")),
-        "unknown_order_revenue": order_side.where(F.col("_known").isNull()).agg(F.sum("_rev").alias("v")),
-    }
-    # Each part is a single row; stacking them as (name, value) and pivoting back avoids a
-    # cross join.
-    stacked = None
-    for name, part in parts.items():
-        row = part.select(F.lit(name).alias("k"), F.col("v").cast("double").alias("v"))
-        stacked = row if stacked is None else stacked.unionByName(row)
-    return stacked.agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in parts])
+    Lines are aggregated once per product and once per order, and each aggregate joins its other side
+    once: an id found there ``_rows`` times counts that often in the mart, an id not found is lost."""
+    def side(key: str, other: DataFrame, mart: str, lost: str) -> DataFrame:
+        found = other.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        revenue = t.groupBy(key).agg(F.sum("total_price").alias("_revenue")).join(found, key, "left")
+        return revenue.agg(
+            F.sum("_revenue").alias("total_revenue"), F.sum(F.col("_revenue") * F.col("_rows")).alias(mart),
+            F.sum(F.when(F.col("_rows").isNull(), F.col("_revenue"))).alias(lost))
+
+    products = side("product_id", p, "category_revenue", "unknown_product_revenue")
+    orders = side("order_id", o, "customer_revenue", "unknown_order_revenue").drop("total_revenue")
+    columns = ("total_revenue", "category_revenue", "customer_revenue", "unknown_product_revenue", "unknown_order_revenue")
+    # Two single rows with different columns filled, folded into one.
+    return products.unionByName(orders, allowMissingColumns=True).agg(*[F.max(c).cast("double").alias(c) for c in columns])

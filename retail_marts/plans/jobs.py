@@ -124,6 +124,25 @@ def transactions_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  reports.contracts(spark, tables_dir)["transactions"])
 
 
+def facts_live_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both fact loads as always-on streams, stopped once every message is in: per table the messages
+    of its topic and how many of them were appended and quarantined."""
+    layout, cs = _layout(spark, "facts-live"), reports.contracts(spark, tables_dir)
+    loads = [facts.start_fact_load(spark, message_stream(spark, tables_dir, table), cs[table], layout,
+                                   layout.checkpoint(f"{table}_stream"), profile=False) for table in ("orders", "transactions")]
+    for load in loads:
+        load.drain()
+    rows = None
+    for table in ("orders", "transactions"):
+        frames = {"messages": feeds.messages(spark, tables_dir, table),
+                  "appended": facts.read_fact_table(spark, layout.silver(table), cs[table]),
+                  "quarantined": facts.read_fact_table(spark, layout.quarantine(table), cs[table])}
+        for kind, frame in frames.items():
+            counted = frame.agg(F.count("*").alias("n")).select(F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), "n")
+            rows = counted if rows is None else rows.union(counted)
+    return rows.groupBy("table_name").agg(*[F.max(F.when(F.col("kind") == k, F.col("n"))).alias(k) for k in frames])
+
+
 def silver_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit log after one run each of the customers, products and orders loads."""
     layout = _layout(spark, "silver-audit")

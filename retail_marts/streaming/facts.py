@@ -13,8 +13,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts.contracts import TableContract
 from retail_marts.operators import audit, quality, scd
@@ -73,30 +75,63 @@ def batch_writer(contract: TableContract, layout: Layout, log: BatchLog, profile
     return on_batch
 
 
+def _audited(spark: SparkSession, layout: Layout, outcome: LoadOutcome) -> LoadOutcome:
+    audit.log_audit(spark, layout.audit, outcome.table_name, outcome.status, outcome.message, outcome.record_count)
+    return outcome
+
+
+@dataclass
+class FactLoad:
+    """A running load of one fact table."""
+    spark: SparkSession
+    name: str
+    layout: Layout
+    query: StreamingQuery
+    log: BatchLog
+
+    def stop(self) -> LoadOutcome:
+        """End the load and audit how it went. A new start on the same checkpoint goes on where this one ended."""
+        self.query.stop()
+        error = self.query.exception()
+        if error:
+            return _audited(self.spark, self.layout, LoadOutcome(self.name, "failed", str(error), 0))
+        message = SUCCESS_MESSAGES.get(self.name, f"{self.name.capitalize()} table loaded successfully")
+        return _audited(self.spark, self.layout, LoadOutcome(self.name, "success", message, sum(self.log.rows)))
+
+    def drain(self) -> LoadOutcome:
+        """Load everything that has arrived so far, then stop."""
+        try:
+            self.query.processAllAvailable()
+        except StreamingQueryException:
+            pass  # stop() audits and returns it
+        return self.stop()
+
+
+def start_fact_load(spark: SparkSession, source: DataFrame, contract: TableContract, layout: Layout, checkpoint: str,
+                    profile: bool = True, available_now: bool = False, lineage: tuple[str, ...] = ()) -> FactLoad:
+    """Start decoding, validating, profiling, quarantining and appending a message stream to silver, and
+    return at once. It runs until stopped, or with ``available_now`` until the messages
+    present at the start are loaded. A source that does not fit the contract raises."""
+    decoded = messages.decode_messages(source, contract, keep=lineage)
+    if not quality.validate_schema(decoded.schema, contract):
+        raise ValueError("Schema validation failed")
+    log = BatchLog()
+    writer = (decoded.writeStream.foreachBatch(batch_writer(contract, layout, log, profile))
+              .option("checkpointLocation", checkpoint).queryName(f"{contract.name}_to_silver"))
+    return FactLoad(spark, contract.name, layout, (writer.trigger(availableNow=True) if available_now else writer).start(), log)
+
+
 def load_fact_stream(spark: SparkSession, source: DataFrame, contract: TableContract, layout: Layout,
-                     checkpoint: str, profile: bool = True, available_now: bool = True,
-                     lineage: tuple[str, ...] = ()) -> LoadOutcome:
-    """Decode, validate, profile, quarantine and append a message stream to silver; drain
-    what is available and stop (or keep running when ``available_now`` is false, in which
-    case the caller stops the query); audit the outcome. Never raises."""
-    name = contract.name
+                     checkpoint: str, profile: bool = True, lineage: tuple[str, ...] = ()) -> LoadOutcome:
+    """Load the messages present now, then stop; audit the outcome. Never raises."""
     try:
-        decoded = messages.decode_messages(source, contract, keep=lineage)
-        if not quality.validate_schema(decoded.schema, contract):
-            outcome = LoadOutcome(name, "failed", "Schema validation failed", 0)
-        else:
-            log = BatchLog()
-            writer = decoded.writeStream.foreachBatch(batch_writer(contract, layout, log, profile))
-            writer = writer.option("checkpointLocation", checkpoint).queryName(f"{name}_to_silver")
-            writer = writer.trigger(availableNow=True) if available_now else writer
-            query = writer.start()
-            query.awaitTermination()
-            outcome = LoadOutcome(name, "success", SUCCESS_MESSAGES.get(name, f"{name.capitalize()} table loaded successfully"),
-                                  sum(log.rows))
+        load = start_fact_load(spark, source, contract, layout, checkpoint, profile, True, lineage)
+        load.query.awaitTermination()
+    except StreamingQueryException:
+        pass  # stop() audits and returns it
     except Exception as exc:  # an audited load reports failures instead of raising
-        outcome = LoadOutcome(name, "failed", str(exc) or repr(exc), 0)
-    audit.log_audit(spark, layout.audit, outcome.table_name, outcome.status, outcome.message, outcome.record_count)
-    return outcome
+        return _audited(spark, layout, LoadOutcome(contract.name, "failed", str(exc) or repr(exc), 0))
+    return load.stop()
 
 
 def land_topic(source: DataFrame, contract: TableContract, path: str, checkpoint: str,
