@@ -73,6 +73,15 @@ def schema_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.schema_problem_frame(spark, schemas, cs)
 
 
+def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each silver input's rows without a key at its quarantine location, and list them."""
+    layout, stored = _layout(spark, "quarantine-split"), {}
+    for table, rows in reports.quarantined_rows(spark, tables_dir).items():
+        rows.write.parquet(layout.quarantine(table))
+        stored[table] = spark.read.schema(rows.schema).parquet(layout.quarantine(table))
+    return reports.quarantine_listing(stored)
+
+
 # ---- silver --------------------------------------------------------------------------------
 
 def _customer_records(spark, tables_dir):

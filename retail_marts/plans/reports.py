@@ -280,24 +280,28 @@ def dq_report(spark, d):
     return _union_all([quality.quality_report(df, cs[name], name) for name, df in quality_frames(spark, d).items()])
 
 
+def quarantined_rows(spark, d) -> dict[str, DataFrame]:
+    """Per silver input its whole rows with a NULL key, with their origin and ``_reason``."""
+    cs = contracts(spark, d)
+    frames = {name: silver.landing_records(spark, d, name, cs[name]) for name in ("customers", "products")}
+    frames |= {name: silver.decoded_messages(spark, d, name, cs[name], keep=("partition", "offset")) for name in ("orders", "transactions")}
+    return {name: quality.split_quarantine(frame, cs[name].keys)[1] for name, frame in frames.items()}
+
+
+def quarantine_listing(quarantined: dict[str, DataFrame]) -> DataFrame:
+    """Where each quarantined row came from (landing line or message) and why it is there."""
+    def origin(frame: DataFrame, column: str, data_type: str, name: str):
+        return (F.col(column) if column in frame.columns else F.lit(None)).cast(data_type).alias(name)
+
+    return _union_all([rows.select(
+        F.lit(table).alias("table_name"), origin(rows, "_source_file", "string", "file_name"), origin(rows, "_line_no", "int", "line_no"),
+        origin(rows, "partition", "int", "partition"), origin(rows, "offset", "bigint", "offset"), F.col("_reason").alias("reason"))
+        for table, rows in quarantined.items()])
+
+
 def quarantine_split(spark, d):
     """Rows with a NULL key, with their origin (landing line or message) and reason."""
-    cs = contracts(spark, d)
-    parts = []
-    for name in ("customers", "products"):
-        records = silver.landing_records(spark, d, name, cs[name])
-        _, bad = quality.split_quarantine(records, cs[name].keys)
-        parts.append(bad.select(
-            F.lit(name).alias("table_name"), F.col("_source_file").alias("file_name"),
-            F.col("_line_no").alias("line_no"), F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"), F.col("_reason").alias("reason")))
-    for name in ("orders", "transactions"):
-        decoded = silver.decoded_messages(spark, d, name, cs[name], keep=("partition", "offset"))
-        _, bad = quality.split_quarantine(decoded, cs[name].keys)
-        parts.append(bad.select(
-            F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("file_name"),
-            F.lit(None).cast("int").alias("line_no"), "partition", "offset", F.col("_reason").alias("reason")))
-    return _union_all(parts)
+    return quarantine_listing(quarantined_rows(spark, d))
 
 
 def corrupt_messages(spark, d):

@@ -1,4 +1,4 @@
-"""Always-on fact loads: stopped and restarted without loss or repeats, and audited when they fail."""
+"""Always-on fact loads: stopped and restarted without loss or repeats, and audited when they fail; stored quarantine."""
 
 from __future__ import annotations
 
@@ -39,3 +39,8 @@ def test_failed_load_is_audited(spark, small, tmp_path):
     source = topics.topic_stream(spark, path=f"{tmp_path}/topic")
     assert facts.start_fact_load(spark, source, contract, layout, f"{tmp_path}/checkpoint").drain().status == "failed"
     assert [r.status for r in audit.read_audit(spark, layout.audit).collect()] == ["failed"]
+
+
+def test_quarantined_rows_are_stored_and_listed(spark, small):
+    stored, derived = (sorted(map(str, plans.quarantine_split(spark, small).collect())) for plans in (jobs, reports))
+    assert stored == derived and stored
