@@ -2,7 +2,7 @@
 
 A landing file's first line is its header, and files may list the contract columns in any
 order, so fields bind by name per file. Lines arrive either as a landing-lines table
-(one row per text line) or straight from files, read whole and split into numbered lines.
+(one row per text line) or straight from files, read in splits and numbered afterwards.
 Both routes end in ``parse_records``, which is pure Column expressions: it runs unchanged
 on batch and streaming frames and keeps all parsing inside the JVM.
 
@@ -13,7 +13,7 @@ the schema, else a JSON note with the reason and the raw line).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_marts.contracts import TableContract
@@ -46,32 +46,41 @@ def attach_headers(lines: DataFrame) -> DataFrame:
 
 def read_landing_files(spark: SparkSession, path: str, streaming: bool = False,
                        glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing files under ``path`` as data lines with their header (batch or stream).
-
-    Each file is read whole so that line numbers and the header line are known without a
-    shuffle; a single landing file therefore has to fit in one task's memory.
-    """
+    """Every line of the landing files under ``path`` (batch or stream) with the start of the file
+    block it was read from. A large file is read by several tasks."""
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("text").option("wholetext", True).option("pathGlobFilter", glob)
+    reader = reader.format("text").option("lineSep", "\n").option("pathGlobFilter", glob)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if streaming:  # a file that lands late must be read, however old it is
         reader = reader.option("maxFileAge", "36500d")
-    files = reader.load(path).select(
+    return reader.load(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.split(F.col("value"), r"\r?\n").alias("lines"),
-    )
-    exploded = files.select(
-        "source_file", "landed_at",
-        F.element_at("lines", 1).alias("header_line"),
-        F.posexplode("lines").alias("pos", "line"),
-    )
-    return exploded.where((F.col("pos") > 0) & (F.col("line") != "")).select(
-        "source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at", "header_line"
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of ``read_landing_files`` (batch), each with its line number and its file's header.
+
+    A task reads a block's lines one after another, so a line's number is its place in the block
+    after the lines of the file's earlier blocks. That takes one count per block; the lines
+    themselves are not shuffled.
+    """
+    placed = lines.withColumn("_at", F.monotonically_increasing_id())
+    blocks = placed.groupBy("source_file", "block").agg(
+        F.count("*").alias("n"), F.min("_at").alias("start"), F.min_by("line", "_at").alias("top"))
+    in_file = Window.partitionBy("source_file").orderBy("block")
+    earlier = F.coalesce(F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.select("source_file", "block", (earlier - F.col("start") + 1).alias("_shift"),
+                           F.first("top").over(in_file).alias("header_line"))
+    numbered = placed.join(blocks, ["source_file", "block"]).select(
+        "source_file", (F.col("_at") + F.col("_shift")).cast("int").alias("line_no"), "line", "landed_at", "header_line")
+    return numbered.where((F.col("line_no") > 1) & (F.col("line") != ""))
+
+
 def _convert(raw: Column, data_type: str) -> tuple[Column, Column]:
     """(typed value, is-bad flag) for one raw CSV field; a bad value becomes NULL."""
     if data_type == "string":

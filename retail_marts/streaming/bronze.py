@@ -9,6 +9,7 @@ kind-checked rules as topic messages; a line that is not JSON is kept in ``_resc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from retail_marts.functions import json_fields
 from retail_marts.sources import landing, tables
 from retail_marts.streaming.topics import NO_AGE_LIMIT
 
+BATCH_COLUMN = "batch_id"
+
 
 @dataclass(frozen=True)
 class IngestOutcome:
@@ -28,24 +31,26 @@ class IngestOutcome:
     message: str = ""
 
 
-def _bronze_rows(spark: SparkSession, path: str) -> int:
-    if not tables.path_exists(spark, f"{path}/_spark_metadata"):
-        return 0
-    return spark.read.parquet(path).count()
+def has_rows(spark: SparkSession, bronze_path: str) -> bool:
+    """Whether any batch has been ingested into the bronze table."""
+    return any(name.startswith(f"{BATCH_COLUMN}=") for name in tables.list_names(spark, bronze_path))
 
 
-def _drain(stream: DataFrame, bronze_path: str, checkpoint: str, name: str) -> None:
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).queryName(f"{name}_to_bronze")
-             .trigger(availableNow=True).start(bronze_path))
-    query.awaitTermination()
+def _bronze_rows(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).count() if has_rows(spark, path) else 0
+
 
+def _drain(stream: DataFrame, parse: Callable[[DataFrame], DataFrame], bronze_path: str, checkpoint: str,
+           name: str) -> None:
+    """Append the parsed rows of everything not yet read. Each micro-batch has its own folder, which a
+    replay after a failure replaces."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = parse(batch).withColumn("_ingest_time", F.current_timestamp())
+        rows.write.mode("overwrite").parquet(f"{bronze_path}/{BATCH_COLUMN}={batch_id}")
 
-def csv_bronze_stream(spark: SparkSession, landing_path: str, contract: TableContract,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    lines = landing.read_landing_files(spark, landing_path, streaming=True,
-                                       max_files_per_trigger=max_files_per_trigger)
-    return landing.parse_records(lines, contract).withColumn("_ingest_time", F.current_timestamp())
+    query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+             .queryName(f"{name}_to_bronze").trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def ingest_csv(spark: SparkSession, landing_path: str, contract: TableContract, bronze_path: str,
@@ -55,7 +60,8 @@ def ingest_csv(spark: SparkSession, landing_path: str, contract: TableContract,
         if not tables.path_exists(spark, landing_path):
             raise FileNotFoundError(f"landing folder not found: {landing_path}")
         before = _bronze_rows(spark, bronze_path)
-        _drain(csv_bronze_stream(spark, landing_path, contract, max_files_per_trigger),
+        lines = landing.read_landing_files(spark, landing_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+        _drain(lines, lambda batch: landing.parse_records(landing.number_lines(batch), contract),
                bronze_path, checkpoint, contract.name)
         return IngestOutcome(contract.name, "success", _bronze_rows(spark, bronze_path) - before)
     except Exception as exc:  # one table's failure must not stop the others
@@ -71,7 +77,7 @@ def ingest_all(spark: SparkSession, configured: list[tuple[TableContract, str]],
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return spark.read.parquet(bronze_path)
+    return spark.read.parquet(bronze_path).drop(BATCH_COLUMN)
 
 
 def json_bronze_stream(spark: SparkSession, landing_path: str, contract: TableContract,
@@ -98,14 +104,14 @@ def json_bronze_stream(spark: SparkSession, landing_path: str, contract: TableCo
     element_is_object = json_fields.payload_is_object(element)
     typed = [F.when(element_is_object, json_fields.typed_value(F.try_variant_get(element, f"$['{n}']", "variant"), t)).alias(n)
              for n, t in contract.types.items()]
-    return staged.select(*typed, "_rescued_data", "_source_file", F.current_timestamp().alias("_ingest_time"))
+    return staged.select(*typed, "_rescued_data", "_source_file")
 
 
 def ingest_json(spark: SparkSession, landing_path: str, contract: TableContract, bronze_path: str,
                 checkpoint: str) -> IngestOutcome:
     try:
         before = _bronze_rows(spark, bronze_path)
-        _drain(json_bronze_stream(spark, landing_path, contract), bronze_path, checkpoint, contract.name)
+        _drain(json_bronze_stream(spark, landing_path, contract), lambda batch: batch, bronze_path, checkpoint, contract.name)
         return IngestOutcome(contract.name, "success", _bronze_rows(spark, bronze_path) - before)
     except Exception as exc:
         return IngestOutcome(contract.name, "failed", 0, str(exc) or repr(exc))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_marts.contracts import TableContract
 from retail_marts.operators import audit
 from retail_marts.plans.silver import Layout, LoadOutcome
-from retail_marts.sources import tables
+from retail_marts.streaming import bronze
 from retail_marts.streaming.topics import NO_AGE_LIMIT
 
 Loader = Callable[[SparkSession, DataFrame, TableContract, Layout, str], LoadOutcome]
@@ -27,7 +27,7 @@ def load_dimension_stream(spark: SparkSession, bronze_path: str, contract: Table
                           checkpoint: str, load: Loader) -> list[LoadOutcome]:
     """Merge newly ingested bronze records into silver; one audited load per micro-batch. A batch
     whose load fails stops the run and is loaded again by the next one."""
-    if not tables.path_exists(spark, f"{bronze_path}/_spark_metadata"):
+    if not bronze.has_rows(spark, bronze_path):
         return []
     schema = spark.read.parquet(bronze_path).schema
     outcomes: list[LoadOutcome] = []
@@ -37,7 +37,8 @@ def load_dimension_stream(spark: SparkSession, bronze_path: str, contract: Table
         if outcomes[-1].status == "failed":  # else the checkpoint would move past these records
             raise RuntimeError(outcomes[-1].message)
 
-    query = (spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(bronze_path).writeStream
+    query = (spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(bronze_path)
+             .drop(bronze.BATCH_COLUMN).writeStream
              .foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .queryName(f"{contract.name}_bronze_to_silver").trigger(availableNow=True).start())
     try:

@@ -11,7 +11,7 @@ from retail_marts.functions import json_fields, text
 from retail_marts.operators import audit
 from retail_marts.plans import jobs, reports, silver
 from retail_marts.plans.silver import Layout
-from retail_marts.sources import tables
+from retail_marts.sources import landing, tables
 from retail_marts.streaming import bronze, dimensions
 
 
@@ -25,17 +25,33 @@ def test_message_table_stored_as_a_folder_streams_every_message(spark, small, tm
 
 def test_landing_file_dated_a_month_back_is_read(spark, small, tmp_path):
     contract = reports.contracts(spark, small)["customers"]
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    where = (str(landing), contract, f"{tmp_path}/bronze", f"{tmp_path}/checkpoint")
-    (landing / "new.csv").write_text("customer_id,name,email,join_date\nC1,A,,2024-01-01\n")
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    where = (str(folder), contract, f"{tmp_path}/bronze", f"{tmp_path}/checkpoint")
+    (folder / "new.csv").write_text("customer_id,name,email,join_date\nC1,A,,2024-01-01\n")
     assert bronze.ingest_csv(spark, *where).rows_added == 1
-    late = landing / "late.csv"
+    late = folder / "late.csv"
     late.write_text("customer_id,name,email,join_date\nC2,B,,2024-01-01\n")
     os.utime(late, (time.time() - 30 * 86400,) * 2)
     assert bronze.ingest_csv(spark, *where).rows_added == 1
 
 
+def test_large_landing_file_is_read_in_splits(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,v\r\n" + b"".join(b"%d,x\r\n" % i if i % 10 else b"\r\n" for i in range(2, 5000)))
+    (tmp_path / "b.csv").write_bytes(b"v,id\nx,2")
+    (tmp_path / "c.csv").write_bytes(b"")
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = landing.read_landing_files(spark, str(tmp_path))
+        assert lines.select("source_file", "block").distinct().count() > 5
+        rows = landing.number_lines(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    got = sorted((r.source_file[-5:], r.line_no, r.line, r.header_line) for r in rows)
+    assert got == [("a.csv", i, f"{i},x", "id,v") for i in range(2, 5000) if i % 10] + [("b.csv", 2, "x,2", "v,id")]
+
+
 def test_long_quoted_field_is_split(spark):
     name = 'a,"b" ' * 20_000
     line = 'C1,"' + name.replace('"', '""') + '",x'
@@ -65,10 +81,10 @@ def test_loading_an_older_customer_batch_again_changes_nothing(spark, small, tmp
 def test_failed_merge_is_loaded_by_the_next_run(spark, small, tmp_path):
     contract = reports.contracts(spark, small)["customers"]
     layout = Layout(str(tmp_path / "store"))
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    (landing / "a.csv").write_text("customer_id,name,email,join_date\nC1,A,,2024-01-01\n")
-    bronze.ingest_csv(spark, str(landing), contract, layout.bronze("customers"), f"{tmp_path}/c1")
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_text("customer_id,name,email,join_date\nC1,A,,2024-01-01\n")
+    bronze.ingest_csv(spark, str(folder), contract, layout.bronze("customers"), f"{tmp_path}/c1")
     fails = lambda *_: silver.LoadOutcome("customers", "failed", "disk full", 0)
     where = (spark, layout.bronze("customers"), contract, layout, f"{tmp_path}/c2")
     assert dimensions.load_dimension_stream(*where, fails)[-1].status == "failed"
