@@ -10,6 +10,7 @@ from a sample; every vector is indexed and every vector is a query.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,21 @@ MAX_CODEWORDS = 64
 BLOCK_ROWS = 1_000
 
 
+def _unit_vectors(embeddings: pd.Series) -> pd.Series:
+    """Each vector at length 1; None where it has no direction. Equal vectors give equal results on every
+    machine, as the sum is exact."""
+    out = []
+    for embedding in embeddings:
+        row = np.asarray([] if embedding is None else embedding, dtype=np.float64)
+        largest = np.abs(row).max(initial=0.0)
+        if 0 < largest < np.inf:
+            row = row / largest  # squares of very large or small components would overflow or vanish
+            out.append(row / math.sqrt(math.fsum((row * row).tolist())))
+        else:
+            out.append(None)
+    return pd.Series(out, dtype=object)
+
+
 def _codebook(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """k-means codewords."""
     words = rows[np.random.default_rng(0).choice(len(rows), k, replace=False)]
@@ -115,12 +131,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
     link with nothing. All embeddings must have the same length; others link with nothing too.
     """
     spark = vectors.sparkSession
-    value = F.transform("embedding", lambda x: x.cast("double"))
-    norm = F.sqrt(F.aggregate(value, F.lit(0.0), lambda acc, x: acc + x * x))
     unit = (
-        vectors.select("vec_id", "label", value.alias("v"), norm.alias("norm"))
-        .where("vec_id IS NOT NULL AND label IS NOT NULL AND norm > 0 AND norm < double('infinity') AND NOT isnan(norm)")
-        .select("vec_id", "label", F.transform("v", lambda x: F.try_divide(x, F.col("norm"))).alias("vector"))
+        vectors.where("vec_id IS NOT NULL AND label IS NOT NULL")
+        .select("vec_id", "label", F.pandas_udf(_unit_vectors, "array<double>")(F.col("embedding").cast("array<double>")).alias("vector"))
+        .where("vector IS NOT NULL")
     )
     members = stored(unit.groupBy("label", "vector").agg(F.min("vec_id").alias("member"), F.count("*").alias("copies")), "vectors")
     n = members.count()

@@ -71,9 +71,10 @@ def test_an_edited_passage_is_a_proximity_match(spark):
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(40, 8))
-    x = np.concatenate((x, x[:15] + rng.normal(scale=0.1, size=(15, 8)), x[:3]))
+    x = np.concatenate((x, x[:15] + rng.normal(scale=0.1, size=(15, 8)), x[:3], x[3:5] * 1e-200, x[5:7] * 1e200))
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(x)] + [(100, None, 0), (101, [0.0] * 8, 0), (102, [float("nan")] * 8, 1), (103, [None] * 8, 1), (104, x[0].tolist(), None)]
-    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    unit = x / np.abs(x).max(axis=1)[:, None]
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
     linked = [(a, b) for a in range(len(x)) for b in range(len(x)) if a != b and a % 2 == b % 2 and unit[a] @ unit[b] >= 0.93]
     group = _groups([r[0] for r in rows], linked)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
