@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is what the stage before it kept and ``sf_dir``
 the folder with the tables of labels and benchmark items, and returns the rows it keeps with the
-columns of ``docs``; the last returns token ids. Rows without a doc_id are never dropped as
-copies or as contaminated.
+columns of ``docs``; the last returns token ids. A document is its doc_id and its text together: an
+id may be missing or stand for several texts, and each of them is judged by itself.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm import classifier_queries as classifiers
 from retail_marts.llm.decontamination import phrase_matches
-from retail_marts.llm.id_filter import drop_listed
+from retail_marts.llm.id_filter import drop_listed, join_listed
 from retail_marts.llm.jaccard_join import near_duplicates
 from retail_marts.llm.quality import quality_score
 from retail_marts.llm.storage import read_table, stored
@@ -31,16 +31,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality_score(classifiers.quality_model(spark, sf_dir), F.col("text")) >= classifiers.GOOD)
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_key``, never NULL, that only rows of the same doc_id and text share."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    copies = stored(near_duplicates(docs).where("class_id != doc_id").select("doc_id"), "copies")
-    return drop_listed(docs, copies, "doc_id")
+    """Keep the document with the smallest id of each class of near duplicates, and one row of each
+    document that is repeated."""
+    keyed = _with_key(docs)
+    classes = stored(near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key"), "classes")
+    linked = stored(classes.where("n_links > 0").select("_key", "class_id").distinct(), "linked")
+    first = join_listed(keyed.select("_key", "doc_id"), linked, "_key").groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first")).select("first._key")
+    copies = stored(linked.join(first, "_key", "left_anti").select("_key"), "copies")
+    repeated = stored(classes.groupBy("_key").agg(F.count("*").alias("n")).where("n > 1").select("_key"), "repeated")
+    return drop_listed(keyed, copies, "_key", repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of any benchmark item."""
-    leaks = stored(phrase_matches(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id"), "leaks")
-    return drop_listed(docs, leaks, "doc_id")
+    keyed = _with_key(docs)
+    matches = phrase_matches(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = stored(matches.where("n_hit > 0").select(F.col("doc_id").alias("_key")), "leaks")
+    return drop_listed(keyed, leaks, "_key").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

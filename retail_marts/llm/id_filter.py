@@ -27,8 +27,11 @@ def join_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     return _marked(rows, listed.select(key), key).where("_listed").drop("_listed").join(listed, key)
 
 
-def drop_listed(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """``rows`` without those whose key is among ``ids``; a NULL key is never dropped."""
-    marked = _marked(rows, ids, key)
+def drop_listed(rows: DataFrame, ids: DataFrame, key: str, repeated: DataFrame | None = None) -> DataFrame:
+    """``rows`` without those whose key is among ``ids``; a NULL key is never dropped. Of the rows that
+    share a key among ``repeated`` one is kept."""
+    marked = _marked(rows, ids if repeated is None else ids.union(repeated), key)
     rest = marked.where("_listed").drop("_listed").join(ids, key, "left_anti")
+    if repeated is not None:
+        rest = rest.dropDuplicates([key])
     return marked.where("NOT _listed").select(rows.columns).union(rest.select(rows.columns))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retail_marts.llm.decontamination import phrase_matches, proximity_matches
 from retail_marts.llm.embedding_dedup import near_duplicate_vectors
 from retail_marts.llm.jaccard_join import near_duplicates
@@ -61,6 +62,17 @@ def test_phrases_equal_brute_force(spark, docs):
         assert (got[i].n_words, got[i].n_hit, set(got[i]["items"])) == (len(w), len(hit), found), i
 
 
+def test_repeated_rows_and_shared_ids_are_judged_by_text(spark, tmp_path):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(40)) for w in ("tree", "river", "stone", "wind"))
+    rows = [(1, one), (1, one), (2, two), (3, two + " more"), (3, three), (None, three), (None, four), (5, None), (5, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(kept.collect(), key=str) == sorted([(1, one), (2, two), (3, three), (None, four), (5, None), (6, None)], key=str)
+    spark.createDataFrame([(1, three[:90]), (2, four[:90])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert sorted(clean.collect(), key=str) == sorted([r for r in rows if r[1] not in (three, four)], key=str)
+
+
 def test_an_edited_passage_is_a_proximity_match(spark):
     docs = spark.createDataFrame([(1, "a b c extra d e f g h i j k"), (2, "k j i h g f e d c b a"), (3, "other")], "doc_id long, text string")
     item = spark.createDataFrame([(7, "a b c d e f g h i j")], "item_id long, text string")
