@@ -85,3 +85,10 @@ def test_page_layout():
     assert html_text.visible_text(page) == "one two\n\nA & B\nc\n\n- a\n- b\n  1. c\n\nk       value\nlonger  1"
     assert html_text.visible_text(None) == html_text.visible_text("<!-- x") == ""
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_stray_quotes_in_tags_hide_no_text():
+    # Made-up faulty markup.
+    assert html_text.visible_text('<a href="x"">one</a> two <a href="y"">three</a>') == "one two three"
+    assert html_text.visible_text("<a title=it's>one</a> two <a href=/?q=\"z>three</a> <b title='>' id = \"a>b\">four</b>") == "one two three four"
+    assert html_text.visible_text("<p title=don'hidden>one") == "one"
