@@ -20,9 +20,13 @@ _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+VOID = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW_TEXT = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "svg", "math", "audio", "video", "canvas", "object"}
+UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "audio", "video", "canvas", "object"}
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+# Inside drawings and formulas: elements that are not shown, and those that stand on lines of their own.
+FOREIGN_UNSEEN = {"svg": {"defs", "desc", "metadata", "symbol", "clippath", "mask", "pattern", "marker"}, "math": {"annotation", "annotation-xml"}}
+SVG_LINES = {"text", "foreignobject"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "blockquote", "pre", "table", "figure", "hr", "fieldset"}
 BLOCKS = PARAGRAPHS | {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "figcaption", "footer", "form", "header", "html", "legend", "li", "main", "nav", "section", "summary", "option"}
 # An opening tag ends these open elements, searched up to the nearest element of the second set.
@@ -95,7 +99,15 @@ class _Page:
         self.tables: list[_Table] = []
         self.lists: list[int | None] = []
 
-    def start(self, tag: str, attributes: str) -> None:
+    def leave_head(self) -> None:
+        """End an open head, which authors may leave to the first content that cannot stand in it."""
+        if self.open and self.open[-1][0] == "head":
+            self.close_down_to(len(self.open) - 1)
+
+    def start(self, tag: str, attributes: str) -> bool:
+        """Begin an element; whether it is open afterwards."""
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in IMPLIED_ENDS:
             ended, limit = IMPLIED_ENDS[tag]
             if any(self.count.get(t) for t in ended):
@@ -105,21 +117,26 @@ class _Page:
                         break
                     if self.open[i][0] in limit:
                         break
-        hides = tag in UNSEEN
+        foreign = [root for root in FOREIGN_UNSEEN if tag == root or self.count.get(root)]
+        hides = tag in UNSEEN or any(tag in FOREIGN_UNSEEN[root] for root in foreign)
         if attributes and not hides:
             found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
             hides = "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", ""))) or tag == "input"
         if not self.hidden and not hides:
             self.shown_start(tag)
-        if tag not in VOID:
-            self.open.append((tag, hides))
-            self.count[tag] = self.count.get(tag, 0) + 1
-            self.hidden += hides
+        if tag in VOID or foreign and attributes.endswith("/"):
+            return False
+        self.open.append((tag, hides))
+        self.count[tag] = self.count.get(tag, 0) + 1
+        self.hidden += hides
+        return True
 
     def shown_start(self, tag: str) -> None:
         out = self.writers[-1]
         if tag == "br":
             out.breaks, out.space = out.breaks + 1, False
+        elif tag in SVG_LINES and self.count.get("svg"):
+            out.end_line(1)
         elif tag in BLOCKS:
             nested = tag in ("ul", "ol") and self.lists
             out.end_line(1 if nested or tag not in PARAGRAPHS else 2)
@@ -165,10 +182,14 @@ class _Page:
         elif tag in ("ul", "ol") and self.lists:
             self.lists.pop()
             self.writers[-1].indent = max(len(self.lists) - 1, 0)
-        if tag in BLOCKS:
+        if tag in SVG_LINES and self.count.get("svg"):
+            self.writers[-1].end_line(1)
+        elif tag in BLOCKS:
             self.writers[-1].end_line(2 if tag in PARAGRAPHS and not (tag in ("ul", "ol") and self.lists) else 1)
 
     def text(self, text: str) -> None:
+        if self.hidden and text.strip(" \t\n\r\f"):
+            self.leave_head()
         if text and not self.hidden:
             self.writers[-1].write(unescape(text), keep_spaces=bool(self.count.get("pre") or self.count.get("textarea")))
 
@@ -187,8 +208,7 @@ def visible_text(html: str | None) -> str:
         if m[1]:
             page.end(tag)
             continue
-        page.start(tag, m[3])
-        if tag in RAW_TEXT:
+        if page.start(tag, m[3]) and tag in RAW_TEXT:
             lower = lower or html.lower()
             end = lower.find(f"</{tag}", at) if len(lower) == len(html) else html.find(f"</{tag}", at)
             end = len(html) if end < 0 else end

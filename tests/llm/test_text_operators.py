@@ -92,3 +92,13 @@ def test_stray_quotes_in_tags_hide_no_text():
     assert html_text.visible_text('<a href="x"">one</a> two <a href="y"">three</a>') == "one two three"
     assert html_text.visible_text("<a title=it's>one</a> two <a href=/?q=\"z>three</a> <b title='>' id = \"a>b\">four</b>") == "one two three four"
     assert html_text.visible_text("<p title=don'hidden>one") == "one"
+
+
+def test_a_head_ends_at_the_first_content():
+    assert html_text.visible_text("<head><title>T</title><p>Hello") == "Hello"
+    assert html_text.visible_text("<html><head><meta charset=utf-8><script>x</script>\n<noscript><p>no</noscript> Hello <b>there</b>") == "Hello there"
+
+
+def test_drawings_and_formulas_show_their_text():
+    assert html_text.visible_text("a <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> b") == "a x=1 b"
+    assert html_text.visible_text("<svg><title/><defs><text>no</text></defs><path d='M0'/><text>one</text><text>two</text></svg>after") == "one\ntwo\nafter"
