@@ -1,7 +1,8 @@
 r"""Chat formatting: records of many layouts become turns, and turns one training text.
 
 A record is JSON. The hash of its known nested field paths selects a declarative mapping into turns
-(role, text), whatever other fields it has. The template writes an assistant's turn as
+(role, text), whatever other fields it has: message lists go before single fields, and a system field
+beside either is the first turn. The template writes an assistant's turn as
 ``<s>text</s>`` and any other as ``[INST]role\ntext[/INST]``. Inside roles and texts a backslash
 goes before every backslash and after the first character of every control string, so formatted text reads back exactly.
 """
@@ -23,31 +24,35 @@ TURNS = "array<struct<role:string,text:string>>"
 
 @dataclass(frozen=True)
 class Layout:
-    """Where turns lie: in a list of objects (``turns``, ``role``, ``text``), or in single ``fields``, each a
-    role and the names whose texts it joins."""
+    """Where turns lie: in single ``fields``, each a role and the names whose texts it joins, and after them
+    in a list of objects (``turns``, ``role``, ``text``)."""
 
     turns: str = ""
     role: str = ""
     text: str = ""
     fields: tuple[tuple[str, tuple[str, ...]], ...] = ()
 
-    def paths(self) -> frozenset[str]:
-        if self.turns:
-            return frozenset({self.turns, f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"})
-        return frozenset(name for _, names in self.fields for name in names)
+    def paths(self, empty: bool = False) -> frozenset[str]:
+        """The paths of a record of this layout, or of one whose list is ``empty``."""
+        listed = {self.turns} if empty else {self.turns, f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"}
+        return frozenset(name for _, names in self.fields for name in names) | (listed if self.turns else frozenset())
 
     def read(self, record: dict) -> list[dict]:
+        found = [(role, "\n\n".join(str(record[n]) for n in names if record[n])) for role, names in self.fields]
         if self.turns:
-            found = [(t.get(self.role), t.get(self.text)) for t in record[self.turns]]
-        else:
-            found = [(role, "\n\n".join(str(record[n]) for n in names if record[n])) for role, names in self.fields]
+            found += [(t.get(self.role), t.get(self.text)) for t in record[self.turns] or []]
         return [{"role": ROLES.get(role, role or ""), "text": text or ""} for role, text in found]
 
 
-LAYOUTS = [Layout(*names) for names in (("messages", "role", "content"), ("conversations", "from", "value"), ("turns", "role", "text"), ("dialog", "speaker", "text"))] + [
+# The first that fits a record counts.
+_SYSTEM = ((("system", ("system",)),), ())
+LAYOUTS = [
+    Layout(*names, fields=system)
+    for names in (("messages", "role", "content"), ("conversations", "from", "value"), ("turns", "role", "text"), ("dialog", "speaker", "text")) for system in _SYSTEM
+] + [
     Layout(fields=(*system, ("user", asked), ("assistant", (answer,))))
-    for system in ((), (("system", ("system",)),))
-    for asked, answer in ((("instruction",), "output"), (("instruction", "input"), "output"), (("prompt",), "completion"), (("prompt",), "response"), (("question",), "answer"))
+    for asked, answer in ((("instruction", "input"), "output"), (("instruction",), "output"), (("prompt",), "completion"), (("prompt",), "response"), (("question",), "answer"))
+    for system in _SYSTEM
 ]
 
 
@@ -65,7 +70,18 @@ def fingerprint(paths: set[str] | frozenset[str]) -> str:
 
 
 _KNOWN = frozenset().union(*(layout.paths() for layout in LAYOUTS))
-_BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS} | {fingerprint({x.turns}): x for x in LAYOUTS if x.turns}
+_BY_FINGERPRINT: dict[str, Layout | None] = {}
+
+
+def layout_of(paths: set[str]) -> Layout | None:
+    """The layout for records with these known paths, found once for each fingerprint. A list without
+    turns counts only if no other layout is complete."""
+    key = fingerprint(paths)
+    if key not in _BY_FINGERPRINT:
+        complete = [x for x in LAYOUTS if x.paths() <= paths]
+        empty = [x for x in LAYOUTS if x.turns and x.paths(empty=True) <= paths and not any(p.startswith(f"{x.turns}[]") for p in paths)]
+        _BY_FINGERPRINT[key] = next(iter(complete + empty), None)
+    return _BY_FINGERPRINT[key]
 
 
 def canonical_turns(record: str | None) -> list[dict] | None:
@@ -74,7 +90,7 @@ def canonical_turns(record: str | None) -> list[dict] | None:
         value = json.loads(record or "")
     except ValueError:
         return None
-    layout = _BY_FINGERPRINT.get(fingerprint(field_paths(value) & _KNOWN))
+    layout = layout_of(field_paths(value) & _KNOWN)
     return layout.read(value) if layout else None
 
 

@@ -79,6 +79,18 @@ def test_layouts_give_the_same_turns():
     assert chat_format.canonical_turns('{"other": 1}') is None and chat_format.canonical_turns(None) is None
 
 
+def test_fields_of_several_layouts():
+    # Made-up turns.
+    user, answer, system = ({"role": r, "text": t} for r, t in (("user", "hi"), ("assistant", "yo"), ("system", "be kind")))
+    messages = '"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yo"}]'
+    for record, want in (('{"prompt": "other", %s}' % messages, [user, answer]), ('{"prompt": "other", "response": "x", %s}' % messages, [user, answer]),
+                         ('{"system": "be kind", "conversations": [{"from": "human", "value": "hi"}]}', [system, user]),
+                         ('{"instruction": "hi", "output": "yo", "question": "x"}', [user, answer]),
+                         ('{"messages": null, "prompt": "hi", "completion": "yo"}', [user, answer]),
+                         ('{"messages": null}', []), ('{"messages": []}', []), ('{"messages": [{"role": "user"}]}', None)):
+        assert chat_format.canonical_turns(record) == want, record
+
+
 def test_page_layout():
     page = """<head><title>T</title></head><p>one  two<p>A &amp; B<br>c<ul><li>a<li>b<ol><li>c</ol></ul>
       <table><tr><th>k<th>value<tr><td>longer<td>1</table><div hidden>no</div><script>"</p>"</script><i style="display: none">no</i>"""
