@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm import classifier_queries as classifiers
 from retail_marts.llm.decontamination import phrase_matches
-from retail_marts.llm.id_filter import drop_listed, join_listed
+from retail_marts.llm.id_filter import drop_listed, join_listed, with_key
 from retail_marts.llm.jaccard_join import near_duplicates
 from retail_marts.llm.quality import quality_score
 from retail_marts.llm.storage import read_table, stored
@@ -31,15 +31,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality_score(classifiers.quality_model(spark, sf_dir), F.col("text")) >= classifiers.GOOD)
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``_key``, never NULL, that only rows of the same doc_id and text share."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
-
-
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates, and one row of each
     document that is repeated."""
-    keyed = _with_key(docs)
+    keyed = with_key(docs)
     classes = stored(near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key"), "classes")
     linked = stored(classes.where("n_links > 0").select("_key", "class_id").distinct(), "linked")
     first = join_listed(keyed.select("_key", "doc_id"), linked, "_key").groupBy("class_id").agg(
@@ -51,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of any benchmark item."""
-    keyed = _with_key(docs)
+    keyed = with_key(docs)
     matches = phrase_matches(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
     leaks = stored(matches.where("n_hit > 0").select(F.col("doc_id").alias("_key")), "leaks")
     return drop_listed(keyed, leaks, "_key").select(docs.columns)

@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.llm.id_filter import join_listed
+from retail_marts.llm.id_filter import join_listed, with_key
 from retail_marts.llm.storage import stored
 
 WINDOW = 10
@@ -29,10 +29,10 @@ def words(text: Column) -> Column:
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(doc_id, position, term) for every occurrence of ``terms`` (term) in the corpus, and one END
-    posting for each document."""
-    every = docs.select("doc_id", F.posexplode(F.concat(F.coalesce(words(F.col("text")), F.array().cast("array<string>")), F.array(F.lit(END)))).alias("position", "term"))
-    return every.join(terms, "term", "left_semi").select("doc_id", "position", "term")
+    """(_key, position, term) for every occurrence of ``terms`` (term) in the corpus, and for each document
+    one END posting, which alone holds its doc_id."""
+    every = with_key(docs).select("_key", "doc_id", F.posexplode(F.concat(F.coalesce(words(F.col("text")), F.array().cast("array<string>")), F.array(F.lit(END)))).alias("position", "term"))
+    return every.join(terms, "term", "left_semi").select("_key", "position", "term", F.when(F.col("term") == END, F.col("doc_id")).alias("doc_id"))
 
 
 def _windows(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
@@ -50,16 +50,16 @@ def _windows(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
 
 
 def _aligned(index: DataFrame, items: DataFrame, slack: int) -> DataFrame:
-    """(doc_id, item, shift, starts): the windows whose rare words occur in place, give or take ``slack``."""
+    """(_key, item, shift, starts): the windows whose rare words occur in place, give or take ``slack``."""
     probes = stored(items.select("item", "words", F.explode(F.array_distinct(F.flatten("windows.places"))).alias("place"))
                     .select("item", "place", F.element_at("words", F.col("place") + 1).alias("term")), "probes")
-    found = index.join(probes, "term").select("doc_id", "item", "place", (F.col("position") - F.col("place")).alias("shift"))
+    found = index.join(probes, "term").select("_key", "item", "place", (F.col("position") - F.col("place")).alias("shift"))
     if slack:  # a range of shifts twice the slack wide, each half covered twice, holds any match whole
         half = F.floor(F.col("shift") / (slack + 1)).cast("int")
         found = found.withColumn("shift", F.explode(F.array(half * (slack + 1), (half - 1) * (slack + 1))))
-    shifts = found.groupBy("doc_id", "item", "shift").agg(F.collect_set("place").alias("found"))
+    shifts = found.groupBy("_key", "item", "shift").agg(F.collect_set("place").alias("found"))
     windows = F.transform(F.filter("windows", lambda w: F.forall(w["places"], lambda p: F.array_contains("found", p))), lambda w: w["start"])
-    return shifts.join(items.select("item", "windows"), "item").select("doc_id", "item", "shift", windows.alias("starts")).where("size(starts) > 0")
+    return shifts.join(items.select("item", "windows"), "item").select("_key", "item", "shift", windows.alias("starts")).where("size(starts) > 0")
 
 
 def _indexed(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
@@ -74,26 +74,27 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, slack: int, window:
     """(doc_id, item_id) where the rarest words of some window of the item all occur within ``slack`` to
     twice ``slack`` words of their places: edited or reordered passages."""
     index, items = _indexed(docs, benchmark, window)
-    return _aligned(index, items, slack).join(items.select("item", "item_id"), "item").select("doc_id", "item_id").distinct()
+    found = _aligned(index, items, slack).join(items.select("item", "item_id"), "item").select("_key", "item_id").distinct()
+    return found.join(index.where(F.col("term") == END).select("_key", "doc_id"), "_key").select("doc_id", "item_id").distinct()
 
 
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``n_words``; ``n_hit``, the words inside any occurrence of a window
     of ``benchmark`` (item_id, text); ``items``, the item_ids with such a window. Other columns are
-    ignored; a repeated doc_id counts as one document."""
+    ignored. Rows that share a doc_id, or have none, are each judged by their own text."""
     index, items = _indexed(docs, benchmark, window)
     candidates = stored(
         _aligned(index, items, 0).join(items.select("item", "item_id", "words", "length"), "item")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "starts", "words", "length")).alias("candidates")), "candidates")
-    text = stored(join_listed(docs.select("doc_id", "text"), candidates, "doc_id").select("doc_id", words(F.col("text")).alias("own"), "candidates"), "suspects")
-    exact = text.select("doc_id", F.filter(F.transform("candidates", lambda c: F.struct(
+        .groupBy("_key").agg(F.collect_list(F.struct("item_id", "shift", "starts", "words", "length")).alias("candidates")), "candidates")
+    text = stored(join_listed(with_key(docs).select("_key", "text"), candidates, "_key").select("_key", words(F.col("text")).alias("own"), "candidates"), "suspects")
+    exact = text.select("_key", F.filter(F.transform("candidates", lambda c: F.struct(
         c["item_id"].alias("item_id"), c["length"].alias("length"),
         F.transform(F.filter(c["starts"], lambda s: (s + c["shift"] >= 0) & (F.slice("own", F.greatest(s + c["shift"], F.lit(0)) + 1, c["length"]) == F.slice(c["words"], s + 1, c["length"]))),
                     lambda s: s + c["shift"]).alias("starts"))), lambda c: F.size(c["starts"]) > 0).alias("hits")).where("size(hits) > 0")
     spans = F.array_sort(F.flatten(F.transform("hits", lambda h: F.transform(h["starts"], lambda s: F.struct(s.alias("a"), (s + h["length"]).alias("b"))))))
     covered = F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda acc, s: F.struct(
         F.greatest(acc["end"], s["b"]).alias("end"), (acc["n"] + F.greatest(s["b"] - F.greatest(acc["end"], s["a"]), F.lit(0))).alias("n")))["n"]
-    hits = exact.select("doc_id", covered.cast("long").alias("n_hit"), F.array_distinct(F.transform("hits", lambda h: h["item_id"])).alias("items")).dropDuplicates(["doc_id"])
-    sizes = index.where(F.col("term") == END).select("doc_id", F.col("position").cast("long").alias("n_words"))
-    return sizes.join(hits, "doc_id", "left").select(
+    hits = exact.select("_key", covered.cast("long").alias("n_hit"), F.array_distinct(F.transform("hits", lambda h: h["item_id"])).alias("items")).dropDuplicates(["_key"])
+    sizes = index.where(F.col("term") == END).select("_key", "doc_id", F.col("position").cast("long").alias("n_words"))
+    return sizes.join(hits, "_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast(benchmark.select(F.array("item_id")).schema[0].dataType)).alias("items"))

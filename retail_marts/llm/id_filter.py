@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 BITS = 1 << 24
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_key``, never NULL, that only rows of the same doc_id and text share."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+
+
 def _marked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """``rows`` with a column ``_listed``: whether the row's key may be among ``ids``."""
     number = F.pmod(F.xxhash64(key), F.lit(BITS)) + 1

@@ -73,6 +73,14 @@ def test_repeated_rows_and_shared_ids_are_judged_by_text(spark, tmp_path):
     assert sorted(clean.collect(), key=str) == sorted([r for r in rows if r[1] not in (three, four)], key=str)
 
 
+def test_passages_in_rows_without_an_id_or_with_a_shared_one(spark):
+    docs = spark.createDataFrame([(None, "x a b c y"), (None, "other"), (4, "a b c"), (4, "else here"), (5, None)], "doc_id long, text string")
+    item = spark.createDataFrame([(7, "a b c")], "item_id long, text string")
+    got = [(r.doc_id, r.n_words, r.n_hit) for r in phrase_matches(docs, item).collect()]
+    assert sorted(got, key=str) == sorted([(None, 5, 3), (None, 1, 0), (4, 3, 3), (4, 2, 0), (5, 0, 0)], key=str)
+    assert {r.doc_id for r in proximity_matches(docs, item, 0).collect()} == {None, 4}
+
+
 def test_an_edited_passage_is_a_proximity_match(spark):
     docs = spark.createDataFrame([(1, "a b c extra d e f g h i j k"), (2, "k j i h g f e d c b a"), (3, "other")], "doc_id long, text string")
     item = spark.createDataFrame([(7, "a b c d e f g h i j")], "item_id long, text string")
