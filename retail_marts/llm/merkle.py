@@ -69,13 +69,14 @@ def _append_all(block: pa.Table, height: int) -> tuple[pa.Table, str, list[list[
     block, tree = block.sort_by("place"), OpenTree()
     for digest in block["digest"].to_pylist():
         tree.append(digest)
-    return block, tree.close(0 if block["alone"][0].as_py() else height), tree.witnesses
+    return block, tree.close(0 if block["size"][0].as_py() <= 1 << height else height), tree.witnesses
 
 
 def _block_digest(height: int) -> Callable[[pa.Table], pa.Table]:
     def digest(block: pa.Table) -> pa.Table:
         _, top, _ = _append_all(block, height)
-        return pa.table({"tree": block["tree"][:1], "place": block["block"][:1], "digest": [top]})
+        size = -(-block["size"][0].as_py() >> height)
+        return pa.table({"tree": block["tree"][:1], "size": pa.array([size], pa.int64()), "place": block["block"][:1], "digest": [top]})
 
     return digest
 
@@ -91,13 +92,13 @@ def _extended(names: list[str], height: int) -> Callable[[pa.Table, pa.Table], p
 
 
 def grown(nodes: DataFrame, height: int = 12) -> DataFrame:
-    """``nodes`` (tree, place: gapless from 0, digest, any more columns) with ``witness`` and ``top``, the
-    digest of the whole tree. A tree's size does not matter: a task holds one block of it at a time, at most
-    2 ** ``height`` nodes."""
-    alone = nodes.groupBy("tree").agg((F.max("place") < 1 << height).alias("alone"))
-    blocks = nodes.join(alone, "tree").withColumn("block", F.shiftright("place", height))
-    above = stored(blocks.groupBy("tree", "block").applyInArrow(_block_digest(height), "tree long, place long, digest string"), "tree-level")
-    if above.where("place > 0").isEmpty():
+    """``nodes`` (tree, size: nodes of the tree, place: gapless from 0, digest, any more columns) with
+    ``witness`` and ``top``, the digest of the whole tree. A tree's size does not matter: a task holds one block of
+    it at a time, at most 2 ** ``height`` nodes."""
+    blocks = nodes.withColumn("block", F.shiftright("place", height))
+    schema = "tree long, size long, place long, digest string"
+    above = stored(blocks.groupBy("tree", "block").applyInArrow(_block_digest(height), schema), "tree-level")
+    if above.where("size > 1").isEmpty():
         above = above.select("tree", "place", F.array().cast("array<string>").alias("witness"), F.col("digest").alias("top"))
     else:
         above = grown(above, height).select("tree", "place", "witness", "top")
@@ -108,7 +109,7 @@ def grown(nodes: DataFrame, height: int = 12) -> DataFrame:
 
 def placed(rows: DataFrame, within: str, order: list[str]) -> DataFrame:
     """``rows`` with ``tree``, the rank of the value of ``within`` (NULL first), and ``place``, the row's
-    position by ``order`` among the rows with that value; both count from 0.
+    position by ``order`` among the ``size`` rows with that value; both count from 0.
 
     Rows are sorted over all partitions at once, so a value with very many rows is spread; only the number of
     rows for each value and partition is gathered.
@@ -119,10 +120,11 @@ def placed(rows: DataFrame, within: str, order: list[str]) -> DataFrame:
     runs = at.groupBy("_part", F.col(within).alias("_value")).agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
     values = runs.select("_value").distinct().select("_value", (F.row_number().over(Window.orderBy("_value")) - 1).cast("long").alias("tree"))
     earlier = Window.partitionBy("_value").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))) \
+        .withColumn("size", F.sum("_n").over(Window.partitionBy("_value")))
     runs = runs.join(values.withColumnRenamed("_value", "_same"), F.col("_value").eqNullSafe(F.col("_same"))).withColumnRenamed("_part", "_in")
     return at.join(runs, (F.col("_part") == F.col("_in")) & F.col(within).eqNullSafe(F.col("_value"))).select(
-        *rows.columns, "tree", (F.col("_at") - F.col("_first") + F.col("_before")).alias("place"))
+        *rows.columns, "tree", "size", (F.col("_at") - F.col("_first") + F.col("_before")).alias("place"))
 
 
 def manifest(leaves: DataFrame, within: str, order: list[str], height: int = 12) -> DataFrame:
@@ -134,8 +136,9 @@ def manifest(leaves: DataFrame, within: str, order: list[str], height: int = 12)
     task holds.
     """
     nodes = stored(placed(leaves, within, [*order, "leaf"]).withColumn("digest", F.col("leaf")), "leaves")
-    low = stored(grown(nodes, height).drop("place", "digest"), "witnesses")
-    subroots = low.groupBy("tree").agg(F.first("top").alias("digest")).select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), "digest")
+    low = stored(grown(nodes, height).drop("size", "place", "digest"), "witnesses")
+    subroots = stored(low.groupBy("tree").agg(F.first("top").alias("digest")), "subroots")
+    subroots = subroots.select(F.lit(0).cast("long").alias("tree"), F.lit(subroots.count()).cast("long").alias("size"), F.col("tree").alias("place"), "digest")
     high = grown(subroots, height).select(F.col("place").alias("tree"), F.col("witness").alias("_above"), F.col("top").alias("root"))
     return low.join(high, "tree").select(
         *leaves.columns, F.col("top").alias("subroot"), "root", F.concat("witness", "_above").alias("witness"))
