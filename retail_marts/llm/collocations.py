@@ -10,7 +10,8 @@ frequent, so rare phrases leave the stream before it is sorted.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm.storage import stored
 
-HELD_PHRASES = 200_000
+HELD_PHRASES = 150_000
 WORDS_AT_ONCE = 20_000
 PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 ALL_WORDS = ""  # the phrase whose count is that of all words of a language
@@ -34,41 +35,92 @@ def _runs(text: bytes) -> Iterator[tuple[list[bytes], int]]:
             yield words[at:at + WORDS_AT_ONCE + 2], min(WORDS_AT_ONCE, len(words) - at)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[str, Counter] = {}
+def _counting(phrases_of: Callable[[str, bytes], Iterator[tuple[list[bytes], int]]]):
+    """Counts of the phrases that ``phrases_of`` finds in a language's text, added up in bounded memory. It gives lists of
+    phrases, each with the number of words to add to those of the language."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, Counter] = {}
+
+        def counted() -> pa.RecordBatch:
+            sizes = [len(phrases) for phrases in held.values()]
+            batch = pa.record_batch({
+                "lang": pa.array(np.repeat(np.array(list(held), object), sizes), pa.string()),
+                "phrase": pa.array([p for phrases in held.values() for p in phrases], pa.binary()).cast(pa.string()),
+                "n": pa.array([n for phrases in held.values() for n in phrases.values()], pa.int64())})
+            held.clear()
+            return batch
+
+        for batch in batches:
+            texts = batch["text"].cast(pa.binary())
+            for i, lang in enumerate(batch["lang"].to_pylist()):
+                for found, words in phrases_of(lang, texts[i].as_py() or b""):
+                    phrases = held.setdefault(lang, Counter())
+                    phrases.update(found)
+                    if words:
+                        phrases[ALL_WORDS.encode()] += words
+                    if len(phrases) > HELD_PHRASES:
+                        yield counted()
+            if sum(map(len, held.values())) > HELD_PHRASES:
+                yield counted()
+        yield counted()
+
+    return count
+
+
+def _pairs(words: list[bytes]) -> list[bytes]:
+    return [a + b" " + b for a, b in zip(words, words[1:])]
+
+
+def _short_phrases(lang: str, text: bytes) -> Iterator[tuple[list[bytes], int]]:
+    for words, begin in _runs(text):
+        yield words[:begin], begin
+        yield _pairs(words)[:begin], 0
+
+
+def _long_phrases(bits: bytes):
+    """Phrases of three words whose pairs both have their bit set."""
+    bits = np.frombuffer(bits, np.uint8)
+
+    def find(lang: str, text: bytes) -> Iterator[tuple[list[bytes], int]]:
+        seed = crc32(lang.encode() + b" ")
+        for words, _ in _runs(text):
+            pairs = _pairs(words)
+            place = np.fromiter((crc32(pair, seed) for pair in pairs), np.int64, len(pairs)) % (8 * len(bits))
+            may = bits[place >> 3] >> (place & 7) & 1
+            yield [pairs[i] + b" " + words[i + 2] for i in np.flatnonzero(may[:-1] & may[1:]).tolist()], 0
+
+    return find
+
+
+def _pair_bits(pairs: DataFrame) -> bytes:
+    """A bitmap with a bit set for each of ``pairs`` (lang, phrase), sixteen bits for each of them but at most 32 MB."""
+    size = 1 << min(max((16 * pairs.count()).bit_length(), 18), 28)
+    place = F.crc32(F.concat("lang", F.lit(" "), "phrase")) % size + 1
+    maps = pairs.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = bytearray(size // 8)
+    for at, part in maps.collect():
+        bits[(at - 1) * len(part):at * len(part)] = part
+    return bytes(bits)
+
+
+def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
+    """(lang, phrase, n): every phrase of one to three words that occurs at least ``min_count`` times in ``docs`` (lang,
+    text), overlaps included, and all words under the phrase ``ALL_WORDS``. Punctuation and line ends part a text into
+    pieces that no phrase crosses, spaces and tabs part words. A NULL language counts as "und".
+
+    A phrase of three words is no more frequent than its pairs. So the second pass counts only those whose pairs a
+    bitmap lets through, which is every frequent one and few others; were the bitmap full, it would count all.
+    """
+    rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
-    def counted() -> pa.RecordBatch:
-        sizes = [len(phrases) for phrases in held.values()]
-        batch = pa.record_batch({
-            "lang": pa.array(np.repeat(np.array(list(held), object), sizes), pa.string()),
-            "phrase": pa.array([p for phrases in held.values() for p in phrases], pa.binary()).cast(pa.string()),
-            "n": pa.array([n for phrases in held.values() for n in phrases.values()], pa.int64())})
-        held.clear()
-        return batch
+    def frequent(phrases_of, name: str) -> DataFrame:
+        # Tasks have added up their own phrases, so Spark does not try to once more before it shuffles them.
+        counts = rows.mapInArrow(_counting(phrases_of), "lang string, phrase string, n long").repartition("lang", "phrase")
+        counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        return stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == ALL_WORDS)), name)
 
-    for batch in batches:
-        texts = batch["text"].cast(pa.binary())
-        for i, lang in enumerate(batch["lang"].to_pylist()):
-            for words, begin in _runs(texts[i].as_py() or b""):
-                phrases = held.setdefault(lang, Counter())
-                pairs = [a + b" " + b for a, b in zip(words, words[1:])]
-                phrases.update(words[:begin])
-                phrases.update(pairs[:begin])
-                phrases.update([a + b" " + b for a, b in zip(pairs, words[2:])])
-                phrases[ALL_WORDS.encode()] += begin
-                if len(phrases) > HELD_PHRASES:
-                    yield counted()
-        if sum(map(len, held.values())) > HELD_PHRASES:
-            yield counted()
-    yield counted()
-
-
-def phrase_counts(docs: DataFrame) -> DataFrame:
-    """(lang, phrase, n): occurrences of every phrase of one to three words in ``docs`` (lang, text), overlaps
-    included, and of all words under the phrase ``ALL_WORDS``. Punctuation and line ends part a text into pieces
-    that no phrase crosses, spaces and tabs part words. A NULL language counts as "und"."""
-    rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return rows.mapInArrow(_count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    short = frequent(_short_phrases, "short-phrases")
+    return short.union(frequent(_long_phrases(_pair_bits(short.where(F.instr("phrase", " ") > 0))), "long-phrases"))
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +178,7 @@ def collocations(docs: DataFrame, min_count: int = 10, covered_percent: int = 50
     the halves, the one with the smallest score 1,000,000 * a * a / (l * r) counts. A phrase is left out where one longer
     phrase makes up ``covered_percent`` of its occurrences. Equal scores go by count, then by phrase.
     """
-    counts = stored(phrase_counts(docs).where((F.col("n") >= min_count) | (F.col("phrase") == ALL_WORDS)), "counts")
+    counts = phrase_counts(docs, min_count)
     phrases = counts.where(F.col("phrase") != ALL_WORDS)
     ahead = with_parts(phrases, reverse=False).where("size > 1")
     behind = with_parts(phrases, reverse=True).where("size > 1").select("lang", "phrase", F.col("one").alias("last"), F.col("two").alias("last_two"))
