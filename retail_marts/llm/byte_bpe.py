@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from retail_marts.llm.pair_merging import MergeTable
 from retail_marts.llm.text_arrays import LETTER, NUMBER, OTHER, SPACE, character_classes, chunks, code_points
 from retail_marts.llm.token_counts import shared_file
-
-MAX_CACHED_SLICES = 600_000
+from retail_marts.llm.word_cache import WordCache
 
 # What a character does: take part in a run of letters, digits or others; white space that more white
 # space (or the end) follows; the last white space before a word, which joins the word only if it
@@ -124,7 +123,7 @@ class ByteBpe:
         self.bytes = [b""] * (max(self.ids.values()) + 1)
         for token, i in self.ids.items():
             self.bytes[i] = token
-        self.cached: dict[str, bytes] = {}
+        self.cached = WordCache()
 
     def _learn(self, slices: list[str]) -> None:
         coded = [s.encode("utf-8", "surrogatepass") for s in slices]
@@ -148,10 +147,7 @@ class ByteBpe:
             cuts = starts.tolist() + [len(joined)]
             slices = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
             distinct = set(slices)
-            new = distinct.difference(self.cached)
-            if len(self.cached) + len(new) > MAX_CACHED_SLICES:
-                self.cached.clear()
-                new = distinct
+            new = self.cached.missing(distinct)
             if new:
                 self._learn(list(new))
             owner = np.append(np.searchsorted(starts, firsts), len(slices)).tolist()

@@ -18,7 +18,7 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, ran
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 
 
 @lru_cache(maxsize=1)

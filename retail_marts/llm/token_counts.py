@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm.pair_merging import MergeTable
 from retail_marts.llm.text_arrays import chunks, code_points
+from retail_marts.llm.word_cache import WordCache
 
 SPACE = "▁"
-MAX_CACHED_WORDS = 600_000
 
 
 def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
@@ -64,7 +64,7 @@ class PieceCounter:
             self.atom_of[ord(c)] = normal[c][0] if c in normal else i
             self.cost[i] = len(c.encode())
         self.words = _word_pattern(normal)
-        self.counts: dict[str, int] = {}
+        self.counts = WordCache()
 
     def _learn(self, words: list[str]) -> None:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -77,10 +77,7 @@ class PieceCounter:
         for _, part in chunks(texts):
             words = [self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in part]
             distinct = set().union(*words)
-            new = distinct.difference(self.counts)
-            if len(self.counts) + len(new) > MAX_CACHED_WORDS:
-                self.counts.clear()
-                new = distinct
+            new = self.counts.missing(distinct)
             if new:
                 self._learn(list(new))
             out += [sum(map(self.counts.__getitem__, w)) for w in words]

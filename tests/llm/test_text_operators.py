@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_marts.llm import byte_bpe, chat_format, html_text, quality, token_counts, toxicity
+from retail_marts.llm.word_cache import WordCache
 
 ODD = ["", " ", "  a  b ", "it's we'll 'tis ''s", "x" * 3000, " " * 1200, "=-" * 900, "\t\n\r\n\x85 　z", "é中文 \U0001f600 ²12", "<s>▁▁</s> <0x41>", "A.\nB,\nc's"]
 
@@ -114,3 +115,12 @@ def test_a_head_ends_at_the_first_content():
 def test_drawings_and_formulas_show_their_text():
     assert html_text.visible_text("a <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> b") == "a x=1 b"
     assert html_text.visible_text("<svg><title/><defs><text>no</text></defs><path d='M0'/><text>one</text><text>two</text></svg>after") == "one\ntwo\nafter"
+
+
+def test_a_full_cache_forgets_and_results_stay(vocabularies):
+    codec = byte_bpe.ByteBpe(os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken"))
+    texts = [f"word{i} and more{i}" for i in range(300)]
+    expected = codec.encode(texts)
+    codec.cached = WordCache(max_bytes=5_000)
+    assert [codec.encode([t])[0] for t in texts] == expected
+    assert codec.cached.held <= 5_000 and len(codec.cached) < 30
