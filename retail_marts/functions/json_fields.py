@@ -4,7 +4,7 @@ A payload is parsed once with ``from_json`` into a struct whose fields are VARIA
 keeps the JSON kind of every value and matches field names case-sensitively. A field is
 filled only when its JSON kind fits the contract type, so a quoted number never becomes an
 int and a number never becomes a string. A payload that is not a JSON object (NULL, empty,
-truncated, an array) leaves every field NULL. All of it is built-in Spark SQL, so decoding
+truncated, an array, more than one value) leaves every field NULL. All of it is built-in Spark SQL, so decoding
 stays in the JVM and works on batch and streaming frames alike.
 """
 
@@ -18,21 +18,30 @@ from pyspark.sql import functions as F
 from retail_marts.functions.text import leading_iso_date
 
 
-def parse_fields(value: Column, names: Sequence[str]) -> Column:
-    """bytes or text -> struct of VARIANT fields named ``names`` (one JSON parse per row)."""
-    schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
-    text = value.cast("string")
-    # from_json would overlook text after the object.
-    return F.from_json(F.when(text.rlike(r"\}\s*\z"), text), schema)
-
+def parse_objects(value: Column, names: Sequence[str]) -> Column:
+    """bytes or text -> array with a struct of VARIANT fields named ``names`` for each object: one for an
+    object, one per element for an array of objects. NULL where the text is not exactly one such value.
 
-def parse_payload(value: Column) -> Column:
-    """bytes or text -> VARIANT of the whole payload; NULL for NULL, empty or malformed JSON."""
-    return F.try_parse_json(value.cast("string"))
+    Spark's JSON parsers stop after the first value and overlook what follows. So the text is parsed as a part
+    of a longer one whose end, its own length, is only found if the text is a single complete value.
+    """
+    text = value.cast("string")
+    is_array = F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+    size = F.octet_length(text)
+    whole = F.concat(F.when(is_array, '{"~value":[').otherwise('{"~value":[['), text,
+                     F.when(is_array, '],"~size":').otherwise(']],"~size":'), size, F.lit("}"))
+    fields = ", ".join(f"`{n}`: variant" for n in names)
+    parsed = F.from_json(whole, f"struct<`~value`: array<array<struct<{fields}>>>, `~size`: int>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    complete = (parsed["~size"] == size) & (F.size(parsed["~value"]) == 1)
+    return F.when(complete, F.get(parsed["~value"], F.lit(0)))
 
 
-def payload_is_object(parsed: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+def parse_fields(value: Column, names: Sequence[str]) -> Column:
+    """bytes or text -> struct of VARIANT fields named ``names``; NULL where the payload is not exactly one JSON
+    object."""
+    text = F.ltrim(value.cast("string"), F.lit(" \t\r\n"))
+    return F.get(parse_objects(F.when(text.startswith("{"), text), names), F.lit(0))
 
 
 def kind_of(field: Column) -> Column:

@@ -100,21 +100,23 @@ def _convert(raw: Column, data_type: str) -> tuple[Column, Column]:
     return value, raw.isNotNull() & value.isNull()
 
 
-def parse_records(lines: DataFrame, contract: TableContract) -> DataFrame:
-    """Data lines with header → contract columns + rescued data + lineage."""
+def parse_records(lines: DataFrame, contract: TableContract, keep_misfits: bool = False) -> DataFrame:
+    """Data lines with header → contract columns + rescued data + lineage. With ``keep_misfits`` the rescued
+    data also names each field that did not fit its type, with its text."""
     fields = split_csv_line(F.col("line"))
     header = split_csv_line(F.col("header_line"))
     staged = lines.select(
         "source_file", "line_no", "line", "landed_at",
         fields.alias("_fields"), header.alias("_header"),
     )
-    values, bads = [], []
+    values, bads, misfits = [], [], []
     for name, data_type in contract.types.items():
         pos = F.array_position("_header", name).cast("int")
         raw = F.when(pos > 0, F.try_element_at("_fields", pos))
         value, bad = _convert(raw, data_type)
         values.append(value.alias(name))
         bads.append(bad)
+        misfits.append(F.when(bad, raw).alias(name))
     any_bad = F.greatest(*bads) if len(bads) > 1 else bads[0]
     reason = (
         F.when(F.size("_fields") != F.size("_header"), F.lit("field_count"))
@@ -122,7 +124,8 @@ def parse_records(lines: DataFrame, contract: TableContract) -> DataFrame:
     )
     rescued = F.when(
         reason.isNotNull(),
-        F.to_json(F.struct(reason.alias("reason"), F.col("line").alias("line"))),
+        F.to_json(F.struct(reason.alias("reason"), F.col("line").alias("line"),
+                           *([F.struct(*misfits).alias("values")] if keep_misfits else []))),
     )
     return staged.select(
         *values,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.contracts import TableContract
-from retail_marts.functions.json_fields import parse_fields, parse_payload, payload_is_object, typed_value, value_is_bad
+from retail_marts.functions.json_fields import parse_fields, typed_value, value_is_bad
 from retail_marts.operators.sizing import spread_for_cpu
 
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -36,12 +36,11 @@ def corrupt_message_reasons(messages: DataFrame, table_name: str, contract: Tabl
     parsed = spread_for_cpu(messages).select(
         "partition", "offset",
         (F.col("value").isNull() | (F.octet_length("value") == 0)).alias("_empty"),
-        payload_is_object(parse_payload(F.col("value"))).alias("_object"),
         parse_fields(F.col("value"), contract.column_names).alias(FIELDS))
     bad = [value_is_bad(F.col(FIELDS).getField(name), t) for name, t in contract.types.items()]
     any_bad = F.coalesce(F.greatest(*bad) if len(bad) > 1 else bad[0], F.lit(False))
     reason = (F.when(F.col("_empty"), F.lit("empty"))
-              .when(~F.col("_object"), F.lit("not_object"))
+              .when(F.col(FIELDS).isNull(), F.lit("not_object"))
               .when(any_bad, F.lit("bad_field")))
     # Zero or one output row per message. Emitting it through explode (rather than a filter
     # on the computed reason) keeps the optimizer from re-parsing the payload once per field

@@ -53,17 +53,22 @@ def _drain(stream: DataFrame, parse: Callable[[DataFrame], DataFrame], bronze_pa
     query.awaitTermination()
 
 
+def append_new(spark: SparkSession, stream: DataFrame, parse: Callable[[DataFrame], DataFrame], bronze_path: str,
+               checkpoint: str, name: str) -> IngestOutcome:
+    before = _bronze_rows(spark, bronze_path)
+    _drain(stream, parse, bronze_path, checkpoint, name)
+    return IngestOutcome(name, "success", _bronze_rows(spark, bronze_path) - before)
+
+
 def ingest_csv(spark: SparkSession, landing_path: str, contract: TableContract, bronze_path: str,
                checkpoint: str, max_files_per_trigger: int | None = None) -> IngestOutcome:
     """Append the landing folder's new CSV files to bronze; report rows added. Never raises."""
     try:
         if not tables.path_exists(spark, landing_path):
             raise FileNotFoundError(f"landing folder not found: {landing_path}")
-        before = _bronze_rows(spark, bronze_path)
         lines = landing.read_landing_files(spark, landing_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
-        _drain(lines, lambda batch: landing.parse_records(landing.number_lines(batch), contract),
-               bronze_path, checkpoint, contract.name)
-        return IngestOutcome(contract.name, "success", _bronze_rows(spark, bronze_path) - before)
+        return append_new(spark, lines, lambda batch: landing.parse_records(landing.number_lines(batch), contract),
+                          bronze_path, checkpoint, contract.name)
     except Exception as exc:  # one table's failure must not stop the others
         return IngestOutcome(contract.name, "failed", 0, str(exc) or repr(exc))
 
@@ -88,31 +93,18 @@ def json_bronze_stream(spark: SparkSession, landing_path: str, contract: TableCo
     kind-checked, case-sensitive rules as message decoding."""
     lines = (spark.readStream.format("text").option("pathGlobFilter", glob).option("maxFileAge", NO_AGE_LIMIT).load(landing_path)
              .where(F.col("value") != ""))
-    parsed = json_fields.parse_payload(F.col("value"))
-    kind = F.schema_of_variant(parsed)
-    is_array = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
-    is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
     # One element per object; none for an empty array; one NULL element for any other line.
-    elements = (F.when(is_object, F.array(parsed))
-                .when(is_array, F.try_variant_get(parsed, "$", "array<variant>"))
-                .otherwise(F.array(F.lit(None).cast("variant"))))
-    staged = lines.select(
-        F.col("_metadata.file_path").alias("_source_file"),
-        F.when(~is_object & ~is_array, F.col("value")).alias("_rescued_data"),
-        F.explode(elements).alias("_element"))
-    element = F.col("_element")
-    element_is_object = json_fields.payload_is_object(element)
-    typed = [F.when(element_is_object, json_fields.typed_value(F.try_variant_get(element, f"$['{n}']", "variant"), t)).alias(n)
-             for n, t in contract.types.items()]
-    return staged.select(*typed, "_rescued_data", "_source_file")
+    objects = json_fields.parse_objects(F.col("value"), contract.column_names)
+    staged = lines.select(F.col("_metadata.file_path").alias("_source_file"), "value",
+                          F.explode(F.coalesce(objects, F.array(F.lit(None)))).alias("_element"))
+    typed = [json_fields.typed_value(F.col("_element").getField(n), t).alias(n) for n, t in contract.types.items()]
+    return staged.select(*typed, F.when(F.col("_element").isNull(), F.col("value")).alias("_rescued_data"), "_source_file")
 
 
 def ingest_json(spark: SparkSession, landing_path: str, contract: TableContract, bronze_path: str,
                 checkpoint: str) -> IngestOutcome:
     try:
-        before = _bronze_rows(spark, bronze_path)
-        _drain(json_bronze_stream(spark, landing_path, contract), lambda batch: batch, bronze_path, checkpoint, contract.name)
-        return IngestOutcome(contract.name, "success", _bronze_rows(spark, bronze_path) - before)
+        return append_new(spark, json_bronze_stream(spark, landing_path, contract), lambda batch: batch, bronze_path, checkpoint, contract.name)
     except Exception as exc:
         return IngestOutcome(contract.name, "failed", 0, str(exc) or repr(exc))
 
