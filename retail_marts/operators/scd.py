@@ -141,3 +141,11 @@ def scd2_expire_or_insert(batches: DataFrame, keys: Sequence[str], values: Seque
 def current_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The live version of each key of an SCD2 table."""
     return history.where(F.col(IS_CURRENT)).select(*columns)
+
+
+def version_periods(batches: DataFrame, keys: Sequence[str], values: Sequence[str], clock: str) -> DataFrame:
+    """Every version of each key with ``starts_at``, the ``clock`` of the batch that made it current, and ``ends_at``, when the
+    next one started (NULL: still current). ``batches`` is that of ``scd2_history``."""
+    ordered = Window.partitionBy(*keys).orderBy(clock)
+    changed = batches.withColumn("_new", (F.row_number().over(ordered) == 1) | _changed(values, ordered)).where("_new")
+    return changed.select(*keys, *values, F.col(clock).alias("starts_at"), F.lead(clock).over(ordered).alias("ends_at"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_marts.contracts import SIMPLE_TYPES
-from retail_marts.operators import audit, kpis, quality, scd
+from retail_marts.operators import audit, kpis, quality, scd, star_schema
+from retail_marts.operators.sizing import keep_where
 from retail_marts.plans import marts, reports, silver
 from retail_marts.plans.silver import Layout
 from retail_marts.sources import feeds, landing, tables
@@ -301,3 +302,27 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda: load_stream_into(spark, tables_dir, layout, "orders"),
         lambda: load_stream_into(spark, tables_dir, layout, "transactions", profile=False))
     return refresh_gold(spark, layout, tables_dir)
+
+
+def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the customer, product and date dimensions and the sales fact, and return the fact. Re-sent lines and orders
+    count once, as their latest message says."""
+    layout, cs = _layout(spark, "star-schema"), reports.contracts(spark, tables_dir)
+
+    def latest(table: str) -> DataFrame:
+        decoded = silver.decoded_messages(spark, tables_dir, table, cs[table], keep=star_schema.POSITION)
+        rows = keep_where(decoded, ~quality.null_key(cs[table].keys))
+        return scd.latest_per_key(rows, cs[table].keys, star_schema.POSITION, cs[table].value_columns).drop(*star_schema.POSITION)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(layout.gold(name))
+        return spark.read.schema(df.schema).parquet(layout.gold(name))
+
+    products = cs["products"]
+    batches = silver.product_batches(reports.product_records(spark, tables_dir), products)
+    customers, versions = run_concurrently(
+        lambda: written(reports.silver_customers(spark, tables_dir), "dim_customer"),
+        lambda: written(scd.version_periods(batches, products.keys, products.value_columns, "_clock"), "dim_product"))
+    fact = written(star_schema.sales_fact(latest("transactions"), latest("orders"), customers, versions), "fact_sales")
+    written(star_schema.date_dimension(fact), "dim_date")
+    return fact

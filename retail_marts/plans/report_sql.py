@@ -293,13 +293,14 @@ pb AS (SELECT product_id, product_name, category, price, landed_at AS clock FROM
        WHERE product_id IS NOT NULL
        QUALIFY row_number() OVER (PARTITION BY product_id, landed_at ORDER BY file_name DESC, line_no DESC) = 1)""")
 
-PRODUCTS_HISTORY_SQL = _PRODUCT_BATCHES + """, ch AS (
+_PRODUCT_VERSIONS = _PRODUCT_BATCHES + """, ch AS (
   SELECT *, row_number() OVER w AS rn, lag(product_name) OVER w AS pn, lag(category) OVER w AS pc,
          lag(price) OVER w AS pp
   FROM pb WINDOW w AS (PARTITION BY product_id ORDER BY clock)),
 starts AS (SELECT * FROM ch WHERE rn = 1 OR product_name IS DISTINCT FROM pn
            OR category IS DISTINCT FROM pc OR price IS DISTINCT FROM pp),
-v AS (SELECT *, lead(clock) OVER (PARTITION BY product_id ORDER BY clock) AS nxt FROM starts)
+v AS (SELECT *, lead(clock) OVER (PARTITION BY product_id ORDER BY clock) AS nxt FROM starts)"""
+PRODUCTS_HISTORY_SQL = _PRODUCT_VERSIONS + """
 SELECT product_id, product_name, category, price, nxt IS NULL AS is_current,
        coalesce(nxt, clock) AS updated_at FROM v"""
 
@@ -501,3 +502,21 @@ x AS (SELECT k.product_id, counted_at, counted,
       FROM k CROSS JOIN d LEFT JOIN l USING (product_id) GROUP BY 1, 2, 3)
 SELECT product_id, counted_at, counted, CAST(since AS BIGINT), CAST(counted - since AS BIGINT), CAST(month AS BIGINT),
        CASE WHEN month > 0 THEN greatest(counted - since, 0) * 28 / month END FROM x"""
+
+# Each product version with its start; a line takes the last one that started on or before its date.
+STAR_SCHEMA_BUILD_SQL = _with(TRANSACTION_ROWS, ORDER_ROWS, CUSTOMER_ROWS) + "," + _PRODUCT_VERSIONS[len("WITH"):] + f""",
+lines AS (SELECT * FROM decoded_transactions WHERE transaction_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY transaction_id {_NEWEST}) = 1),
+placed AS (SELECT order_id, customer_id FROM decoded_orders WHERE order_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY order_id {_NEWEST}) = 1),
+offered AS (SELECT l.transaction_id, max_by({{'f': v.clock, 'c': v.category, 'p': v.price}}, v.clock) AS x
+            FROM lines l JOIN v ON v.product_id = l.product_id AND CAST(v.clock AT TIME ZONE 'UTC' AS DATE) <= l.transaction_date GROUP BY 1)
+SELECT l.transaction_id, l.order_id, (SELECT any_value(c.customer_id) FROM c WHERE c.customer_id = o.customer_id) AS customer_id,
+       (SELECT any_value(v.product_id) FROM v WHERE v.product_id = l.product_id) AS product_id,
+       x.f AS product_from, l.transaction_date, l.quantity, l.price, x.c AS category, x.p AS list_price
+FROM lines l LEFT JOIN placed o ON o.order_id = l.order_id LEFT JOIN offered USING (transaction_id)"""
+
+_CHANGED = """SELECT CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS run_month, '{0}' AS mart, count(*) AS new_rows,
+       count(DISTINCT coalesce(CAST({1} AS VARCHAR), '')) AS dates_changed, min({1}) AS oldest_date FROM {2} WHERE {3} IS NOT NULL GROUP BY 1"""
+DAILY_MARTS_CATCH_UP_SQL = _TO + " UNION ALL ".join([
+    _CHANGED.format("revenue_by_day", "transaction_date", "decoded_transactions", "transaction_id"),
+    _CHANGED.format("daily_transaction_volume", "transaction_date", "decoded_transactions", "transaction_id"),
+    _CHANGED.format("daily_orders_and_customers", "order_date", "decoded_orders", "order_id")])
