@@ -250,13 +250,12 @@ def run_concurrently(*loads) -> list:
 
 
 def register_silver(spark: SparkSession, layout: Layout, namespace: str = "silver") -> list[str]:
-    """Name the stored silver tables in the catalog: each dimension at its latest committed
-    snapshot (re-pointed after every merge), each fact table at its batch folders."""
+    """Name the stored silver tables in the catalog: each dimension with its buckets
+    where the latest merges left them, each fact table at its batch folders."""
     named = []
     for table in ("customers", "products"):
-        versions = tables.committed_versions(spark, layout.silver(table))
-        if versions:
-            tables.register_table(spark, namespace, table, f"{layout.silver(table)}/v={versions[-1]:06d}")
+        if tables.bucket_folders(spark, layout.silver(table)):
+            tables.register_keyed(spark, namespace, table, layout.silver(table))
             named.append(table)
     for table in ("orders", "transactions"):
         if tables.path_exists(spark, layout.silver(table)):

@@ -151,9 +151,8 @@ def load_customers(spark: SparkSession, records: DataFrame, contract: TableContr
         try:
             accepted, rows = _profile_and_quarantine(spark, src, contract, layout, batch_tag)
             placed = accepted.select(*contract.column_names, *CUSTOMER_ORDER)
-            target = tables.read_versioned(spark, layout.silver(contract.name))
-            tables.write_versioned(scd.upsert_latest(target, placed, contract.keys, CUSTOMER_ORDER, contract.value_columns),
-                                   layout.silver(contract.name))
+            tables.merge_keyed(placed, layout.silver(contract.name), contract.keys, lambda target: scd.upsert_latest(
+                target, placed, contract.keys, CUSTOMER_ORDER, contract.value_columns))
         finally:
             src.unpersist()
         return LoadOutcome(contract.name, "success", "Loaded with SCD1", rows)
@@ -171,9 +170,8 @@ def load_products(spark: SparkSession, records: DataFrame, contract: TableContra
         src = records.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted, rows = _profile_and_quarantine(spark, src, contract, layout, batch_tag)
-            existing = tables.read_versioned(spark, layout.silver(contract.name))
-            history = products_history_from_records(accepted, contract, existing)
-            tables.write_versioned(history, layout.silver(contract.name))
+            tables.merge_keyed(accepted, layout.silver(contract.name), contract.keys,
+                               lambda existing: products_history_from_records(accepted, contract, existing))
         finally:
             src.unpersist()
         return LoadOutcome(contract.name, "success", "Loaded with SCD2", rows)
@@ -182,5 +180,5 @@ def load_products(spark: SparkSession, records: DataFrame, contract: TableContra
 
 def read_silver(spark: SparkSession, layout: Layout, table: str) -> DataFrame | None:
     """The stored table without the columns that only its merges use; None before the first load."""
-    stored = tables.read_versioned(spark, layout.silver(table))
+    stored = tables.read_keyed(spark, layout.silver(table))
     return stored and stored.select(*[c for c in stored.columns if c not in CUSTOMER_ORDER])

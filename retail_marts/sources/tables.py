@@ -4,6 +4,9 @@ A merged dimension is written as a new snapshot directory ``<table>/v=<n>`` and
 the highest snapshot whose write committed (``_SUCCESS``), so a merge never overwrites the
 files it is reading and a failed write leaves the previous snapshot in place. One writer
 per table is assumed.
+
+A keyed table (``merge_keyed``) is dealt over buckets by a hash of its key. A merge reads and writes only the
+buckets that its batch touches; the table is, for each bucket, what the latest committed write of it holds.
 """
 
 from __future__ import annotations
@@ -12,9 +15,13 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
+_BUCKET = "_bucket"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,6 +90,61 @@ def write_versioned(df: DataFrame, root: str) -> str:
     return path
 
 
+def bucket_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder that holds each bucket of a keyed table now."""
+    found = {}
+    for version in committed_versions(spark, root):
+        folder = f"{root}/v={version:06d}"
+        found.update({int(n.split("=")[1]): f"{folder}/{n}" for n in list_names(spark, folder) if n.startswith(f"{_BUCKET}=")})
+    return found
+
+
+def read_keyed(spark: SparkSession, root: str, buckets: Sequence[int] | None = None) -> DataFrame | None:
+    """A keyed table, or only its ``buckets``; None before the first merge."""
+    folders = bucket_folders(spark, root)
+    if not folders:  # nothing, or a first merge without rows
+        return read_versioned(spark, root)
+    schema = spark.read.parquet(next(iter(folders.values()))).schema
+    chosen = [path for bucket, path in folders.items() if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*chosen) if chosen else spark.createDataFrame([], schema)
+
+
+def merge_keyed(batch: DataFrame, root: str, keys: Sequence[str], merge: Callable[[DataFrame | None], DataFrame]) -> list[int]:
+    """Replace the buckets of a keyed table that hold a key of ``batch`` by what ``merge`` makes of them, and return them.
+
+    ``merge`` gets the stored rows of those buckets (None: no table yet) and returns all rows they are to hold. A bucket
+    keeps its number for the table's whole life, so their count is stored with the table."""
+    spark = batch.sparkSession
+    current = read_versioned(spark, root) if not (folders := bucket_folders(spark, root)) else None
+    count = _bucket_count(spark, root)
+
+    def bucket() -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+
+    touched = sorted(r[0] for r in batch.select(bucket()).distinct().collect())  # at most ``count`` numbers
+    if not touched and (folders or current is not None):
+        return []
+    rows = merge(read_keyed(spark, root, touched) if folders else current)
+    if touched:
+        versions = [int(m.group(1)) for m in (_VERSION_DIR.match(n) for n in list_names(spark, root)) if m]
+        rows.withColumn(_BUCKET, bucket()).repartition(len(touched), _BUCKET).write.partitionBy(_BUCKET).parquet(
+            f"{root}/v={max(versions, default=0) + 1:06d}")
+    else:
+        write_versioned(rows, root)
+    return touched
+
+
+def _bucket_count(spark: SparkSession, root: str) -> int:
+    """The table's number of buckets: ``spark.sql.shuffle.partitions`` at its first merge, 64 at most."""
+    stored = [int(n.split("-")[1]) for n in list_names(spark, root) if n.startswith("_buckets-")]
+    if stored:
+        return stored[0]
+    count = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 64)
+    fs, p = _fs(spark, f"{root}/_buckets-{count}")
+    fs.mkdirs(p)
+    return count
+
+
 def register_table(spark: SparkSession, namespace: str, name: str, location: str,
                    fmt: str = "parquet") -> None:
     """Idempotently create ``namespace`` and name an existing storage location as an
@@ -102,6 +164,18 @@ def register_table(spark: SparkSession, namespace: str, name: str, location: str
     _refresh(spark, namespace, name)
 
 
+def register_keyed(spark: SparkSession, namespace: str, name: str, root: str) -> None:
+    """Name a keyed table in the catalog, each bucket as a partition at the folder that holds it now."""
+    folders = bucket_folders(spark, root)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read_keyed(spark, root).schema)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({schema}, {_BUCKET} int) USING parquet PARTITIONED BY ({_BUCKET}) LOCATION '{root}'")
+    if folders:
+        parts = " ".join(f"PARTITION ({_BUCKET}={b}) LOCATION '{path}'" for b, path in folders.items())
+        spark.sql(f"ALTER TABLE `{namespace}`.`{name}` ADD {parts}")
+
+
 def _refresh(spark: SparkSession, namespace: str, name: str) -> None:
     """Make partitions and files written since the last look readable by name."""
     if [c for c in spark.catalog.listColumns(f"{namespace}.{name}") if c.isPartition]:

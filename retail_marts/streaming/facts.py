@@ -149,7 +149,7 @@ def upsert_stream(spark: SparkSession, source: DataFrame, contract: TableContrac
                   checkpoint: str, keys: tuple[str, ...], values: tuple[str, ...]) -> None:
     """Upsert decoded messages into a keyed table that keeps each key's latest message
     (greatest timestamp, then partition, then offset). Each micro-batch merges into the
-    current snapshot and writes the next one; because the merge keeps the latest row by
+    buckets that hold its keys; because the merge keeps the latest row by
     message position, a replayed or re-split batch gives the same table. Rows with a NULL
     key part never match and are left out."""
     decoded = messages.decode_messages(source, contract, keep=("timestamp", "partition", "offset"))
@@ -157,10 +157,12 @@ def upsert_stream(spark: SparkSession, source: DataFrame, contract: TableContrac
     positioned = decoded.withColumnsRenamed({"timestamp": "_ts", "partition": "_partition", "offset": "_offset"})
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.where(~quality.null_key(list(keys))).select(*keys, *values, *order)
-        current = tables.read_versioned(spark, table_path)
-        merged = scd.upsert_latest(current, keyed, list(keys), list(order), list(values))
-        tables.write_versioned(merged.select(*keys, *values, *order), table_path)
+        keyed = batch.where(~quality.null_key(list(keys))).select(*keys, *values, *order).persist(StorageLevel.MEMORY_AND_DISK)
+        try:  # kept, as a merge reads its batch twice
+            tables.merge_keyed(keyed, table_path, keys, lambda current: scd.upsert_latest(
+                current, keyed, list(keys), list(order), list(values)).select(*keys, *values, *order))
+        finally:
+            keyed.unpersist()
 
     writer = positioned.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
@@ -168,4 +170,4 @@ def upsert_stream(spark: SparkSession, source: DataFrame, contract: TableContrac
 
 
 def read_upserted(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    return tables.read_versioned(spark, table_path).select(*columns)
+    return tables.read_keyed(spark, table_path).select(*columns)
