@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,17 +24,17 @@ from retail_marts.llm.storage import stored
 
 HELD_PHRASES = 150_000
 WORDS_AT_ONCE = 20_000
-PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
+END = b"."  # stands between two pieces; no word or phrase holds it
+PIECE_ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", END * 9)
 ALL_WORDS = ""  # the phrase whose count is that of all words of a language
 
 
 def _runs(text: bytes) -> Iterator[tuple[list[bytes], int]]:
-    """The words of each piece of a text, A-Z in lower case, and how many phrases begin among them. Long pieces come
-    in parts that repeat the next two words."""
-    for piece in text.lower().translate(PIECE_ENDS).split(b"\n"):
-        words = piece.split()
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            yield words[at:at + WORDS_AT_ONCE + 2], min(WORDS_AT_ONCE, len(words) - at)
+    """The words of a text, A-Z in lower case, with ``END`` between its pieces, and how many phrases begin among them. Long
+    texts come in parts that repeat the next two words."""
+    words = text.lower().translate(PIECE_ENDS).replace(END, b" " + END + b" ").split()
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        yield words[at:at + WORDS_AT_ONCE + 2], min(WORDS_AT_ONCE, len(words) - at)
 
 
 def _counting(phrases_of: Callable[[str, bytes], Iterator[tuple[list[bytes], int]]]):
@@ -41,14 +43,14 @@ def _counting(phrases_of: Callable[[str, bytes], Iterator[tuple[list[bytes], int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = {}
 
-        def counted() -> pa.RecordBatch:
-            sizes = [len(phrases) for phrases in held.values()]
-            batch = pa.record_batch({
-                "lang": pa.array(np.repeat(np.array(list(held), object), sizes), pa.string()),
-                "phrase": pa.array([p for phrases in held.values() for p in phrases], pa.binary()).cast(pa.string()),
-                "n": pa.array([n for phrases in held.values() for n in phrases.values()], pa.int64())})
+        def counted() -> Iterator[pa.RecordBatch]:
+            parts = [pa.record_batch({
+                "lang": pa.repeat(lang, len(phrases)), "phrase": pa.array(list(phrases), pa.binary()),
+                "n": pa.array(list(phrases.values()), pa.int64())}) for lang, phrases in held.items()]
             held.clear()
-            return batch
+            for part in parts:
+                part = part.filter(pc.invert(pc.match_substring(part["phrase"], END)))
+                yield part.set_column(1, "phrase", part["phrase"].cast(pa.string()))
 
         for batch in batches:
             texts = batch["text"].cast(pa.binary())
@@ -59,10 +61,10 @@ def _counting(phrases_of: Callable[[str, bytes], Iterator[tuple[list[bytes], int
                     if words:
                         phrases[ALL_WORDS.encode()] += words
                     if len(phrases) > HELD_PHRASES:
-                        yield counted()
+                        yield from counted()
             if sum(map(len, held.values())) > HELD_PHRASES:
-                yield counted()
-        yield counted()
+                yield from counted()
+        yield from counted()
 
     return count
 
@@ -73,7 +75,7 @@ def _pairs(words: list[bytes]) -> list[bytes]:
 
 def _short_phrases(lang: str, text: bytes) -> Iterator[tuple[list[bytes], int]]:
     for words, begin in _runs(text):
-        yield words[:begin], begin
+        yield words[:begin], begin - words[:begin].count(END)
         yield _pairs(words)[:begin], 0
 
 
@@ -85,7 +87,7 @@ def _long_phrases(bits: bytes):
         seed = crc32(lang.encode() + b" ")
         for words, _ in _runs(text):
             pairs = _pairs(words)
-            place = np.fromiter((crc32(pair, seed) for pair in pairs), np.int64, len(pairs)) % (8 * len(bits))
+            place = np.fromiter(map(crc32, pairs, repeat(seed)), np.int64, len(pairs)) % (8 * len(bits))
             may = bits[place >> 3] >> (place & 7) & 1
             yield [pairs[i] + b" " + words[i + 2] for i in np.flatnonzero(may[:-1] & may[1:]).tolist()], 0
 
