@@ -8,7 +8,7 @@ ENTRY_BYTES = 200  # a short key, its value and their place in the table
 class WordCache(dict):
     """Forgets everything at once when it would hold more than ``max_bytes``, about."""
 
-    def __init__(self, max_bytes: int = 80_000_000) -> None:
+    def __init__(self, max_bytes: int = 60_000_000) -> None:
         super().__init__()
         self.max_bytes, self.held = max_bytes, 0
 
