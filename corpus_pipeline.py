@@ -21,19 +21,31 @@ from retail_marts.llm.token_queries import document_ids
 from retail_marts.llm.toxicity import toxicity
 
 
+ROWS_AT_ONCE = 1000
+
+
+def _whole_texts(spark: SparkSession) -> None:
+    """Let Python workers take few rows at once: a row is a whole document here, not a few numbers, and a worker keeps the
+    memory that its largest batch took for all later stages."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more likely clean than toxic."""
+    _whole_texts(spark)
     return docs.where(toxicity(classifiers.toxicity_model(spark, sf_dir), F.col("text"))["score"] < classifiers.TOXIC)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
+    _whole_texts(spark)
     return docs.where(quality_score(classifiers.quality_model(spark, sf_dir), F.col("text")) >= classifiers.GOOD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates, and one row of each
     document that is repeated."""
+    _whole_texts(spark)
     keyed = with_key(docs)
     classes = stored(near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key"), "classes")
     linked = stored(classes.where("n_links > 0").select("_key", "class_id").distinct(), "linked")
@@ -54,6 +66,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each text into packed token ids."""
+    _whole_texts(spark)
     return document_ids(spark, docs)
 
 
