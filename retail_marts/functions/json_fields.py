@@ -33,8 +33,12 @@ def parse_objects(value: Column, names: Sequence[str]) -> Column:
     fields = ", ".join(f"`{n}`: variant" for n in names)
     parsed = F.from_json(whole, f"struct<`~value`: array<array<struct<{fields}>>>, `~size`: int>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    complete = (parsed["~size"] == size) & (F.size(parsed["~value"]) == 1)
-    return F.when(complete, F.get(parsed["~value"], F.lit(0)))
+
+    def complete(whole: Column) -> Column:
+        return F.when((whole["~size"] == size) & (F.size(whole["~value"]) == 1), F.get(whole["~value"], F.lit(0)))
+
+    # The lambda names the parsed text, so that it is parsed once although it is looked at three times.
+    return F.get(F.transform(F.array(parsed), complete), F.lit(0))
 
 
 def parse_fields(value: Column, names: Sequence[str]) -> Column:
