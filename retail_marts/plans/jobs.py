@@ -319,9 +319,12 @@ def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     products = cs["products"]
     batches = silver.product_batches(reports.product_records(spark, tables_dir), products)
-    customers, versions = run_concurrently(
+    dimensions_written = run_concurrently(
         lambda: written(reports.silver_customers(spark, tables_dir), "dim_customer"),
         lambda: written(scd.version_periods(batches, products.keys, products.value_columns, "_clock"), "dim_product"))
+    for failure in (r for r in dimensions_written if isinstance(r, Exception)):
+        raise failure
+    customers, versions = dimensions_written
     fact = written(star_schema.sales_fact(latest("transactions"), latest("orders"), customers, versions), "fact_sales")
     written(star_schema.date_dimension(fact), "dim_date")
     return fact
