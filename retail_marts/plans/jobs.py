@@ -20,7 +20,7 @@ from retail_marts.operators.sizing import keep_where
 from retail_marts.plans import marts, reports, silver
 from retail_marts.plans.silver import Layout
 from retail_marts.sources import feeds, landing, tables
-from retail_marts.streaming import bronze, dimensions, facts, topics
+from retail_marts.streaming import active_customers, bronze, dimensions, facts, new_fields, resent, topics
 
 SYSTEM_FIELDS = [T.StructField("_rescued_data", T.StringType()), T.StructField("_source_file", T.StringType()),
                  T.StructField("_ingest_time", T.TimestampType())]
@@ -153,6 +153,38 @@ def facts_live_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("table_name").agg(*[F.max(F.when(F.col("kind") == k, F.col("n"))).alias(k) for k in frames])
 
 
+def orders_live_new_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders stream with a column for every field that producers added, stopped once every message is in: each stored
+    field, how many rows hold it and since when."""
+    layout, contract = _layout(spark, "orders-new-fields"), reports.contracts(spark, tables_dir)["orders"]
+    load = new_fields.start_open_load(spark, message_stream(spark, tables_dir, "orders"), contract, layout, layout.checkpoint("orders_open"))
+    outcome = load.drain()
+    if outcome.status != "success":
+        raise RuntimeError(outcome.message)
+    return new_fields.field_report(spark, layout, contract)
+
+
+def resent_transactions_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts on transactions that were sent again, as harmless copies or with other values, from an always-on stream."""
+    layout, contract = _layout(spark, "resent-transactions"), reports.contracts(spark, tables_dir)["transactions"]
+    alerts = layout.metrics("resent_transactions")
+    query = resent.start_resent_alerts(message_stream(spark, tables_dir, "transactions"), contract, alerts, layout.checkpoint("resent"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return resent.read_alerts(spark, alerts, contract)
+
+
+def active_customers_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ordering customers over the last day, week and four weeks for every date with orders."""
+    layout, contract = _layout(spark, "active-customers"), reports.contracts(spark, tables_dir)["orders"]
+    mart = layout.gold("active_customers_rolling")
+    active_customers.catch_up(spark, message_stream(spark, tables_dir, "orders"), contract, layout.metrics("ordering_customers"), mart,
+                              layout.checkpoint("active_customers"))
+    return active_customers.read_active_customers(spark, mart)
+
+
 def silver_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit log after one run each of the customers, products and orders loads."""
     layout = _layout(spark, "silver-audit")

@@ -520,3 +520,23 @@ DAILY_MARTS_CATCH_UP_SQL = _TO + " UNION ALL ".join([
     _CHANGED.format("revenue_by_day", "transaction_date", "decoded_transactions", "transaction_id"),
     _CHANGED.format("daily_transaction_volume", "transaction_date", "decoded_transactions", "transaction_id"),
     _CHANGED.format("daily_orders_and_customers", "order_date", "decoded_orders", "order_id")])
+
+ACTIVE_CUSTOMERS_ROLLING_SQL = _O + " SELECT d.order_date, " + ", ".join(
+    f"(SELECT count(DISTINCT customer_id) FROM o WHERE o.order_date <= d.order_date AND o.order_date > d.order_date - {days}) AS active_{days}d"
+    for days in (1, 7, 28)) + " FROM (SELECT DISTINCT order_date FROM o WHERE customer_id IS NOT NULL AND order_date IS NOT NULL) d"
+
+_SAME = "to_json([transaction_id, order_id, product_id, CAST(quantity AS VARCHAR), CAST(price + 0.0 AS VARCHAR), CAST(transaction_date AS VARCHAR)])"
+RESENT_TRANSACTIONS_LIVE_SQL = _T + f""", sent AS (SELECT transaction_id, {_SAME} AS content, count(*) AS n FROM silver_t GROUP BY 1, 2)
+SELECT DISTINCT transaction_id, 'copy' AS kind FROM sent WHERE n > 1
+UNION ALL SELECT transaction_id, 'conflict' FROM sent GROUP BY 1 HAVING count(*) > 1"""
+
+# Every field of every stored order with a value other than JSON null.
+ORDERS_LIVE_NEW_FIELDS_SQL = _O + """, stored AS (SELECT d.*, om.j FROM decoded_orders d JOIN om USING (partition, "offset") WHERE order_id IS NOT NULL),
+fields AS (SELECT ts, j, unnest(json_keys(j)) AS field FROM stored),
+listed AS (SELECT unnest(['order_id', 'customer_id', 'product_id', 'order_date', 'status']) AS field),
+held AS (SELECT ts, unnest([{'f': 'order_id', 'v': order_id}, {'f': 'customer_id', 'v': customer_id}, {'f': 'product_id', 'v': product_id},
+                            {'f': 'order_date', 'v': CAST(order_date AS VARCHAR)}, {'f': 'status', 'v': status}], recursive := true) FROM stored)
+SELECT field, true AS in_contract, count(v) AS stored_values, min(ts) FILTER (v IS NOT NULL) AS first_seen
+FROM listed LEFT JOIN held ON f = field GROUP BY 1
+UNION ALL SELECT field, false, count(DISTINCT (ts, j)), min(ts) FROM fields
+WHERE field NOT IN (SELECT field FROM listed) AND json_type(json_extract(j, '$."' || field || '"')) <> 'NULL' GROUP BY 1"""
