@@ -14,15 +14,17 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quote opens a value only after "="; elsewhere in a tag it is an ordinary character.
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|[^>])*+)>""", re.DOTALL)
+# A quote opens a value only after "="; elsewhere in a tag it is an ordinary character. A tag without an end takes the rest
+# of the page with it, as in browsers, so no part of a page is searched twice.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|[^>])*+)(>|\Z)""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW_TEXT = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "audio", "video", "canvas", "object"}
+UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "audio", "video", "canvas", "object", "rp"}
 IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Inside drawings and formulas: elements that are not shown, and those that stand on lines of their own.
 FOREIGN_UNSEEN = {"svg": {"defs", "desc", "metadata", "symbol", "clippath", "mask", "pattern", "marker"}, "math": {"annotation", "annotation-xml"}}
@@ -36,7 +38,9 @@ IMPLIED_ENDS = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"table", "td", "th", "button", "li", "div"}) for tag in BLOCKS - {"html", "body", "li", "dt", "dd", "caption", "option"}}
+BOXES = {"button", "textarea", "select"}  # in the line, but apart from the text beside them
 COLUMN_WIDTH = 40
+MOST_COLUMNS = 1000  # that one cell may span, as in browsers
 
 
 class _Writer:
@@ -92,10 +96,12 @@ class _Table:
 
 class _Page:
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []  # tag, whether it hides what it holds
+        self.open: list[tuple[str, int, int]] = []  # tag, how it changes ``hidden`` and ``invisible`` for what it holds
         self.count: dict[str, int] = {}
-        self.hidden = 0
+        self.hidden = 0  # reasons why nothing is shown here; one of them may be ``invisible``
+        self.invisible = 0  # 1 where the inherited visibility is hidden
         self.writers = [_Writer()]
+        self.spans: list[int] = []  # columns of each open cell
         self.tables: list[_Table] = []
         self.lists: list[int | None] = []
 
@@ -118,21 +124,33 @@ class _Page:
                     if self.open[i][0] in limit:
                         break
         foreign = [root for root in FOREIGN_UNSEEN if tag == root or self.count.get(root)]
-        hides = tag in UNSEEN or any(tag in FOREIGN_UNSEEN[root] for root in foreign)
-        if attributes and not hides:
-            found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-            hides = "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", ""))) or tag == "input"
-        if not self.hidden and not hides:
-            self.shown_start(tag)
+        hides, seen, span = int(tag in UNSEEN or any(tag in FOREIGN_UNSEEN[root] for root in foreign)), 0, 1
+        found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes and not hides else {}
+        if found:
+            style = found.get("style", "")
+            hides = int("hidden" in found or bool(_NO_DISPLAY.search(style)) or tag == "input")
+            if visibility := _VISIBILITY.search(style):
+                seen = int(visibility[1].lower() != "visible") - self.invisible
+            if found.get("colspan", "").isdecimal():
+                span = min(max(int(found["colspan"][:5]), 1), MOST_COLUMNS)
+        if tag in ("dialog", "details") and "open" not in found:
+            hides = 1
+        elif tag == "summary" and self.open and self.open[-1][0] == "details" and not hides:
+            hides = -self.open[-1][1]  # all that a closed one shows
+        hides += seen
+        if not self.hidden + hides:
+            self.shown_start(tag, span)
         if tag in VOID or foreign and attributes.endswith("/"):
             return False
-        self.open.append((tag, hides))
+        self.open.append((tag, hides, seen))
         self.count[tag] = self.count.get(tag, 0) + 1
         self.hidden += hides
+        self.invisible += seen
         return True
 
-    def shown_start(self, tag: str) -> None:
+    def shown_start(self, tag: str, span: int) -> None:
         out = self.writers[-1]
+        out.space = out.space or tag in BOXES
         if tag == "br":
             out.breaks, out.space = out.breaks + 1, False
         elif tag in SVG_LINES and self.count.get("svg"):
@@ -155,6 +173,7 @@ class _Page:
             if not self.tables[-1].rows:
                 self.tables[-1].rows.append([])
             self.writers.append(_Writer())
+            self.spans.append(span)
 
     def end(self, tag: str) -> None:
         if self.count.get(tag):
@@ -167,21 +186,23 @@ class _Page:
 
     def close_down_to(self, place: int) -> None:
         while len(self.open) > place:
-            tag, hides = self.open.pop()
+            tag, hides, seen = self.open.pop()
             self.count[tag] -= 1
-            self.hidden -= hides
-            if not self.hidden and not hides:
+            if not self.hidden:
                 self.shown_end(tag)
+            self.hidden -= hides
+            self.invisible -= seen
 
     def shown_end(self, tag: str) -> None:
         if tag in ("td", "th") and self.tables and len(self.writers) > 1:
-            self.tables[-1].rows[-1].append(self.writers.pop().text().split("\n"))
+            self.tables[-1].rows[-1] += [self.writers.pop().text().split("\n")] + [[""]] * (self.spans.pop() - 1)
         elif tag == "table" and self.tables:
             if text := self.tables.pop().text():
                 self.writers[-1].write(text, keep_spaces=True)
         elif tag in ("ul", "ol") and self.lists:
             self.lists.pop()
             self.writers[-1].indent = max(len(self.lists) - 1, 0)
+        self.writers[-1].space = self.writers[-1].space or tag in BOXES
         if tag in SVG_LINES and self.count.get("svg"):
             self.writers[-1].end_line(1)
         elif tag in BLOCKS:
@@ -202,7 +223,7 @@ def visible_text(html: str | None) -> str:
     while m := _TOKEN.search(html, at):
         page.text(html[at:m.start()])
         at = m.end()
-        if not m[2]:
+        if not m[2] or not m[4]:
             continue
         tag = m[2].lower()
         if m[1]:

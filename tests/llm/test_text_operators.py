@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import time
 
 import numpy as np
 import pytest
@@ -124,3 +125,25 @@ def test_a_full_cache_forgets_and_results_stay(vocabularies):
     codec.cached = WordCache(max_bytes=5_000)
     assert [codec.encode([t])[0] for t in texts] == expected
     assert codec.cached.held <= 5_000 and len(codec.cached) < 30
+
+
+@pytest.mark.parametrize("page, shown", [
+    ('<div style="visibility:hidden">no<b style="visibility:visible">yes</b>no</div>', "yes"),
+    ('<div hidden>no<b style="visibility:visible">no</b></div>', ""),
+    ("<details>no<summary>head</summary>no<p>no</details>after", "head\nafter"),
+    ("<details open><summary>head</summary>more</details>after", "head\nmore\nafter"),
+    ("<dialog>no</dialog><dialog open>yes</dialog>", "yes"),
+    ("<ruby>a<rp>(</rp><rt>b</rt><rp>)</rp></ruby>", "ab"),
+    ("<table><tr><td colspan=2>a<td>b<tr><td>1<td>2<td>3</table>", "a     b\n1  2  3"),
+    ("<button>Go</button><textarea>t</textarea>", "Go t"),
+    ("a <b and no end", "a"),
+])
+def test_what_a_browser_hides_is_left_out(page, shown):
+    assert html_text.visible_text(page) == shown
+
+
+@pytest.mark.parametrize("junk", ["<a ", '<a b="', '<a b=">" ', "<!"])
+def test_tags_without_an_end_take_linear_time(junk):
+    start = time.monotonic()
+    html_text.visible_text("x" + junk * (1_000_000 // len(junk)))
+    assert time.monotonic() - start < 10
