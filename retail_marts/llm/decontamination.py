@@ -42,7 +42,11 @@ def _windows(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
     places = items.select("item", F.posexplode("words").alias("place", "term")).join(counts, "term", "left")
     seen = places.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("seen"))
     length = F.least(F.size("words"), F.lit(window))
-    starts = F.transform(F.sequence(F.lit(0), F.size("words") - length), lambda s: F.struct(s.alias("start"), F.slice("seen", s + 1, length).alias("part")))
+    # Of windows with equal words, one says all: an item that repeats itself is looked up once, not once per repeat.
+    each = F.transform(F.sequence(F.lit(0), F.size("words") - length), lambda s: F.slice("words", s + 1, length))
+    distinct = items.select("item", F.posexplode(each).alias("start", "content")).groupBy("item", "content").agg(F.min("start").alias("start"))
+    items = items.join(distinct.groupBy("item").agg(F.sort_array(F.collect_list("start")).alias("distinct")), "item")
+    starts = F.transform("distinct", lambda s: F.struct(s.alias("start"), F.slice("seen", s + 1, length).alias("part")))
     possible = F.filter(starts, lambda w: F.forall(w["part"], lambda p: p["n"].isNotNull()))
     rarest = F.transform(possible, lambda w: F.struct(w["start"].alias("start"), F.slice(F.transform(F.array_sort(
         F.transform(w["part"], lambda p: F.struct(p["n"], p["place"]))), lambda p: p["place"]), 1, RARE_WORDS).alias("places")))
@@ -84,13 +88,18 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     ignored. Rows that share a doc_id, or have none, are each judged by their own text."""
     index, items = _indexed(docs, benchmark, window)
     candidates = stored(
-        _aligned(index, items, 0).join(items.select("item", "item_id", "words", "length"), "item")
-        .groupBy("_key").agg(F.collect_list(F.struct("item_id", "shift", "starts", "words", "length")).alias("candidates")), "candidates")
+        _aligned(index, items, 0).groupBy("_key", "item").agg(F.collect_list(F.struct("shift", "starts")).alias("places"))
+        .join(items.select("item", "item_id", "words", "length"), "item")
+        .groupBy("_key").agg(F.collect_list(F.struct("item_id", "places", "words", "length")).alias("candidates")), "candidates")
     text = stored(join_listed(with_key(docs).select("_key", "text"), candidates, "_key").select("_key", words(F.col("text")).alias("own"), "candidates"), "suspects")
+
+    def occurrences(c: Column) -> Column:
+        """Where the words of a candidate's windows stand in the text, one after the other."""
+        return F.flatten(F.transform(c["places"], lambda p: F.transform(F.filter(p["starts"], lambda s: (s + p["shift"] >= 0) & (
+            F.slice("own", F.greatest(s + p["shift"], F.lit(0)) + 1, c["length"]) == F.slice(c["words"], s + 1, c["length"]))), lambda s: s + p["shift"])))
+
     exact = text.select("_key", F.filter(F.transform("candidates", lambda c: F.struct(
-        c["item_id"].alias("item_id"), c["length"].alias("length"),
-        F.transform(F.filter(c["starts"], lambda s: (s + c["shift"] >= 0) & (F.slice("own", F.greatest(s + c["shift"], F.lit(0)) + 1, c["length"]) == F.slice(c["words"], s + 1, c["length"]))),
-                    lambda s: s + c["shift"]).alias("starts"))), lambda c: F.size(c["starts"]) > 0).alias("hits")).where("size(hits) > 0")
+        c["item_id"].alias("item_id"), c["length"].alias("length"), occurrences(c).alias("starts"))), lambda c: F.size(c["starts"]) > 0).alias("hits")).where("size(hits) > 0")
     spans = F.array_sort(F.flatten(F.transform("hits", lambda h: F.transform(h["starts"], lambda s: F.struct(s.alias("a"), (s + h["length"]).alias("b"))))))
     covered = F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda acc, s: F.struct(
         F.greatest(acc["end"], s["b"]).alias("end"), (acc["n"] + F.greatest(s["b"] - F.greatest(acc["end"], s["a"]), F.lit(0))).alias("n")))["n"]
