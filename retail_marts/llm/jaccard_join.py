@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.llm.id_filter import join_listed
+from retail_marts.llm.id_filter import join_listed, with_key
 from retail_marts.llm.links import blocks_of, connected_components, smallest_linked
 from retail_marts.llm.storage import stored
 from retail_marts.llm.text_arrays import chunks, mixed, tokens
@@ -148,11 +148,12 @@ def _compare(threshold: float):
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): ``class_id``, the smallest doc_id that a chain of links
     reaches, and ``n_links``, the number of other texts linked directly, equal ones included.
-    Other columns are ignored."""
-    sketched = stored(docs.select("doc_id", F.pandas_udf(_sketch, "members long, path array<long>")("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    Rows that share a doc_id, or have none, are each judged by their own text. Other columns are ignored."""
+    keyed = with_key(docs.select("doc_id", "text"))
+    sketched = stored(keyed.select("_key", "doc_id", F.pandas_udf(_sketch, "members long, path array<long>")("text").alias("s")).select("_key", "doc_id", "s.*"), "sketches")
     sets = stored(sketched.where("members IS NOT NULL").groupBy("members").agg(
-        F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.first("path").alias("path")), "sets")
-    buckets = stored(_buckets(sets.where("member IS NOT NULL")), "buckets")
+        F.min("_key").alias("member"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("path").alias("path")), "sets")
+    buckets = stored(_buckets(sets), "buckets")
     blocks = F.ceil(F.col("b.n") / BLOCK_ROWS).cast("int")
     candidates = (
         buckets.groupBy("member").agg(F.collect_list(F.struct("run", "bucket", "n")).alias("found"))
@@ -160,7 +161,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .withColumn("buckets", F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.coalesce(
             F.element_at(F.map_from_entries(F.transform("found", lambda b: F.struct(b["run"], b["bucket"]))), r), F.lit(0))))
     )
-    texts = join_listed(docs.select(F.col("doc_id").alias("member"), "text"), stored(candidates, "candidates"), "member").dropDuplicates(["member"])
+    texts = join_listed(keyed.select(F.col("_key").alias("member"), "text"), stored(candidates, "candidates"), "member").dropDuplicates(["member"])
     rows = (
         texts.select("member", "copies", "buckets", F.pandas_udf(_packed_shingles, "binary")("text").alias("shingles"), "found")
         .withColumn("b", F.explode("found")).withColumn("part", (F.pmod(F.xxhash64("member"), blocks)).cast("int"))
@@ -173,9 +174,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     found = stored(rows.repartition("block").sortWithinPartitions("block").mapInPandas(_compare(threshold), "member long, group long, links long"), "found")
     groups = connected_components(found.select(F.col("member").alias("a"), F.col("group").alias("b")))
     links = found.groupBy("member").agg(F.sum("links").alias("links"))
-    classes = (
-        sets.select("members", "member", "copies").join(links, "member", "left").join(groups.withColumnRenamed("node", "member"), "member", "left")
-        .select("members", F.coalesce("component", "member").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    )
+    named = stored(sets.select("members", "member", "doc_id", "copies").join(links, "member", "left").join(groups.withColumnRenamed("node", "member"), "member", "left")
+                   .withColumn("component", F.when(F.col("links").isNotNull(), F.coalesce("component", "member"))), "named")
+    first = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    classes = named.join(first, "component", "left").select(
+        "members", F.coalesce("class_id", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sketched.select("doc_id", "members").join(classes, "members", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
