@@ -24,7 +24,6 @@ from retail_marts.llm.storage import stored
 
 SAMPLE_ROWS = 10_000
 ROWS_PER_CELL = 4_000
-MAX_CODEWORDS = 64
 BLOCK_ROWS = 1_000
 
 
@@ -66,32 +65,65 @@ class MultiIndex:
     right: np.ndarray
     visits: int = 1
 
-    def cells(self, rows: np.ndarray, visits: int) -> np.ndarray:
-        """The ``visits`` nearest cells of each vector, nearest first. The first is its own."""
+    def _distances(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = self.left.shape[1]
-        a, b = _distances(rows[:, :half], self.left), _distances(rows[:, half:], self.right)
-        total = (a[:, :, None] + b[:, None, :]).reshape(len(rows), -1)
-        return np.argsort(total, axis=1, kind="stable")[:, :visits]
+        return _distances(rows[:, :half], self.left), _distances(rows[:, half:], self.right)
+
+    def cells(self, rows: np.ndarray, visits: int) -> np.ndarray:
+        """The ``visits`` nearest cells of each vector, nearest first. The first is its own.
+
+        Multi-sequence traversal, all vectors in step: with the codewords of each half sorted by distance, every left one
+        points at the next right one it has not been paired with, and the nearest of these pairs is the next cell."""
+        a, b = self._distances(rows)
+        left, right = np.argsort(a, axis=1, kind="stable")[:, :visits], np.argsort(b, axis=1, kind="stable")
+        a, b = np.take_along_axis(a, left, 1), np.take_along_axis(b, right, 1)
+        b = np.append(b, np.full((len(rows), 1), np.inf), axis=1)  # a left codeword without cells left
+        at, following, ahead = np.arange(len(rows)), np.zeros(a.shape, np.int64), a + b[:, :1]
+        out = np.empty((len(rows), min(visits, len(self.left) * len(self.right))), np.int32)
+        for step in range(out.shape[1]):
+            i = ahead.argmin(axis=1)
+            j = following[at, i]
+            out[:, step] = left[at, i] * len(self.right) + right[at, j]
+            following[at, i] = j + 1
+            ahead[at, i] = a[at, i] + b[at, j + 1]
+        return out
+
+    def rank(self, rows: np.ndarray, moved: np.ndarray) -> np.ndarray:
+        """How many cells each vector visits before the own cell of its ``moved`` neighbour."""
+        (a, b), own = self._distances(rows), self.cells(moved, 1)[:, 0]
+        to = a[np.arange(len(rows)), own // len(self.right)] + b[np.arange(len(rows)), own % len(self.right)]
+        b.sort(axis=1)
+        return np.array([np.searchsorted(near, reach - far).sum() for near, far, reach in zip(b, a, to)])
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_vectors: int, cosine: float, recall: float) -> MultiIndex:
-        """Fit on a bounded sample of unit vectors for a table of ``n_vectors``."""
-        k = int(np.clip(round((n_vectors / ROWS_PER_CELL) ** 0.5), 1, min(MAX_CODEWORDS, len(sample))))
+        """Fit on a bounded sample of unit vectors for a table of ``n_vectors``. The grid grows with the table."""
+        k = min(codewords(n_vectors), len(sample))
         half = sample.shape[1] // 2
         index = cls(_codebook(sample[:, :half], k), _codebook(sample[:, half:], k))
         aside = np.random.default_rng(1).normal(size=sample.shape)
         aside -= (aside * sample).sum(1)[:, None] * sample
         aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-12)[:, None]
         moved = cosine * sample + (1 - cosine**2) ** 0.5 * aside
-        rank = (index.cells(sample, k * k) == index.cells(moved, 1)).argmax(axis=1)
-        index.visits = int(np.quantile(rank, recall)) + 1
+        index.visits = min(int(np.quantile(index.rank(sample, moved), recall)) + 1, k * k)
         return index
 
 
-def _assign(index: MultiIndex):
+def codewords(n_vectors: int) -> int:
+    """Codewords a half for cells of about ``ROWS_PER_CELL`` vectors."""
+    return max(1, round((n_vectors / ROWS_PER_CELL) ** 0.5))
+
+
+def _assign(indexes: dict[int, MultiIndex]):
     def assign(vectors: pd.Series) -> pd.Series:
-        rows = np.stack(vectors.to_numpy())
-        return pd.Series(list(index.cells(rows, index.visits).astype(np.int32)))
+        out = np.full(len(vectors), None, object)
+        lengths = vectors.map(len).to_numpy()
+        for length in np.unique(lengths):
+            at, index = np.flatnonzero(lengths == length), indexes.get(int(length))
+            cells = index.cells(np.stack(vectors.to_numpy()[at]), index.visits) if index else np.zeros((len(at), 1), np.int32)
+            for i, row in zip(at, cells):
+                out[i] = row
+        return pd.Series(out)
 
     return assign
 
@@ -128,7 +160,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
     links reaches; ``kept``, whether that is its own.
 
     Vectors that are NULL, zero or hold NULL or non-finite components, and rows without a label,
-    link with nothing. All embeddings must have the same length; others link with nothing too.
+    link with nothing. Vectors of different lengths never link; each length has an index of its own, and one with few
+    vectors needs none: they share a cell.
     """
     spark = vectors.sparkSession
     unit = (
@@ -137,26 +170,26 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
         .where("vector IS NOT NULL")
     )
     members = stored(unit.groupBy("label", "vector").agg(F.min("vec_id").alias("member"), F.count("*").alias("copies")), "vectors")
-    n = members.count()
-    sample = members.select("member", "vector").orderBy(F.xxhash64("member")).limit(SAMPLE_ROWS).toPandas()
-    if n:
-        length = sample["vector"].map(len).mode()[0]
-        sample = sample[sample["vector"].map(len) == length]
-        index = MultiIndex.fit(np.stack(sample["vector"].to_numpy()), n, cosine, recall)
-        members = members.where(F.size("vector") == int(length))
-        indexed = stored(members.withColumn("cells", F.pandas_udf(_assign(index), "array<int>")("vector")), "indexed")
-        here = indexed.select("label", F.element_at("cells", 1).alias("cell"), F.lit(False).alias("is_query"), "member", "copies", "vector", "cells")
-        visiting = indexed.select("label", F.explode("cells").alias("cell"), F.lit(True).alias("is_query"), "member", "copies", "vector", "cells")
+    lengths = {r.length: r["count"] for r in members.groupBy(F.size("vector").alias("length")).count().collect()}
+    indexes = {}
+    for length, n in lengths.items():
+        if codewords(n) > 1:
+            sample = members.where(F.size("vector") == length).select("member", "vector").orderBy(F.xxhash64("member")).limit(SAMPLE_ROWS).toPandas()
+            indexes[length] = MultiIndex.fit(np.stack(sample["vector"].to_numpy()), n, cosine, recall)
+    if lengths:
+        indexed = stored(members.withColumn("cells", F.pandas_udf(_assign(indexes), "array<int>")("vector")).withColumn("length", F.size("vector")), "indexed")
+        here = indexed.select("label", "length", F.element_at("cells", 1).alias("cell"), F.lit(False).alias("is_query"), "member", "copies", "vector", "cells")
+        visiting = indexed.select("label", "length", F.explode("cells").alias("cell"), F.lit(True).alias("is_query"), "member", "copies", "vector", "cells")
         sizes = (
-            indexed.select("label", F.posexplode("cells").alias("rank", "cell")).groupBy("label", "cell")
+            indexed.select("label", "length", F.posexplode("cells").alias("rank", "cell")).groupBy("label", "length", "cell")
             .agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("query_blocks"), F.ceil(F.greatest(F.count_if(F.col("rank") == 0), F.lit(1)) / BLOCK_ROWS).cast("int").alias("own_blocks"))
         )
         own, other = F.when(F.col("is_query"), F.col("query_blocks")).otherwise(F.col("own_blocks")), F.when(F.col("is_query"), F.col("own_blocks")).otherwise(F.col("query_blocks"))
         rows = (
-            here.union(visiting).join(sizes, ["label", "cell"])
+            here.union(visiting).join(sizes, ["label", "length", "cell"])
             .withColumn("mine", F.pmod(F.xxhash64("member"), own).cast("int")).withColumn("across", F.explode(F.sequence(F.lit(0), other - 1)))
             .select("is_query", "member", "copies", "vector", "cells", F.xxhash64(
-                "label", "cell", F.when(F.col("is_query"), F.col("mine")).otherwise(F.col("across")), F.when(F.col("is_query"), F.col("across")).otherwise(F.col("mine"))).alias("block"))
+                "label", "length", "cell", F.when(F.col("is_query"), F.col("mine")).otherwise(F.col("across")), F.when(F.col("is_query"), F.col("across")).otherwise(F.col("mine"))).alias("block"))
         )
         found = stored(rows.repartition("block").sortWithinPartitions("block").mapInPandas(_verify(cosine), "member long, group long, links long"), "found")
     else:

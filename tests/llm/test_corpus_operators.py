@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from retail_marts.llm.decontamination import phrase_matches, proximity_matches
-from retail_marts.llm.embedding_dedup import near_duplicate_vectors
+from retail_marts.llm import embedding_dedup
+from retail_marts.llm.embedding_dedup import MultiIndex, near_duplicate_vectors
 from retail_marts.llm.jaccard_join import near_duplicates
 from retail_marts.llm.sharding import balanced_shards
 
@@ -101,6 +102,51 @@ def test_vectors_equal_brute_force(spark):
     assert got == {i: (sum(a == i for a, _ in linked), group[i], group[i] == i) for i in group}
 
 
+def test_cells_are_visited_nearest_first():
+    rng = np.random.default_rng(1)
+    sample = rng.normal(size=(300, 6))
+    sample /= np.linalg.norm(sample, axis=1)[:, None]
+    index = MultiIndex.fit(sample, embedding_dedup.ROWS_PER_CELL * 49, 0.93, 0.98)
+    assert len(index.left) == 7 and 1 <= index.visits <= 49
+    a, b = index._distances(sample)
+    total = (a[:, :, None] + b[:, None, :]).reshape(len(sample), -1)
+    for visits in (1, 5, 49):
+        visited = np.take_along_axis(total, index.cells(sample, visits).astype(int), 1)
+        assert np.allclose(visited, np.sort(total, axis=1)[:, :visits])
+    assert len(set(index.cells(sample[:1], 49)[0])) == 49
+    assert embedding_dedup.codewords(1_600_000_000) == 632
+
+
+def test_every_length_of_vectors_has_an_index_and_recall_is_kept(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "ROWS_PER_CELL", 40)
+    rng, rows = np.random.default_rng(2), []
+    for length, n in ((16, 1200), (5, 3), (8, 300)):
+        x = rng.normal(size=(n // 3, length))
+        x = np.concatenate((x, x + rng.normal(scale=0.25, size=x.shape) * np.abs(x).mean(), x[: n // 3]))
+        rows += [(len(rows) + i, v.tolist(), 0) for i, v in enumerate(x)]
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    for length in (16, 5, 8):
+        ids = [r[0] for r in rows if len(r[1]) == length]
+        unit = np.array([rows[i][1] for i in ids])
+        unit /= np.linalg.norm(unit, axis=1)[:, None]
+        links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+        found = np.array([got[i] for i in ids])
+        assert (found <= links).all() and found.sum() >= 0.95 * links.sum() > 0
+
+
+def test_near_copies_of_two_texts_with_one_id(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in ("tree", "river"))
+    rows = [(7, one), (7, two), (3, one + " more"), (5, two + " more"), (None, two), (9, "something else")]
+    got = sorted((tuple(r) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert got == sorted([(7, 3, 1), (7, 5, 2), (3, 3, 1), (5, 5, 2), (None, 5, 2), (9, 9, 0)], key=str)
+
+
+def test_one_word_repeated_thousands_of_times(spark):
+    docs = spark.createDataFrame([(1, "x " * 20_000), (2, "y x x")], "doc_id long, text string")
+    item = spark.createDataFrame([(7, "x " * 400)], "item_id long, text string")
+    assert {r.doc_id: (r.n_words, r.n_hit) for r in phrase_matches(docs, item).collect()} == {1: (20_000, 20_000), 2: (3, 0)}
+
+
 def test_shards_are_even_and_keep_copies_together(docs):
     rows = balanced_shards(docs, shards=4).collect()
     sizes = [sorted(r.slot for r in rows if r.shard == s) for s in range(4)]
