@@ -30,6 +30,7 @@ RUNS = 10
 FIRST_DEPTH, MAX_DEPTH = 2, 4
 SMALL_BUCKET = 50
 BLOCK_ROWS = 1000
+PLACES = 32
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +178,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     named = stored(sets.select("members", "member", "doc_id", "copies").join(links, "member", "left").join(groups.withColumnRenamed("node", "member"), "member", "left")
                    .withColumn("component", F.when(F.col("links").isNotNull(), F.coalesce("component", "member"))), "named")
     first = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    classes = named.join(first, "component", "left").select(
+    # One class may hold a large share of all texts, so each is named in several places.
+    spread = first.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))))
+    classes = named.withColumn("place", F.pmod(F.xxhash64("member"), F.lit(PLACES)).cast("int")).join(spread, ["component", "place"], "left").select(
         "members", F.coalesce("class_id", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sketched.select("doc_id", "members").join(classes, "members", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
