@@ -273,7 +273,11 @@ class Rollups:
     """Pre-aggregates shared by many marts, so a publish scans the transaction lines three
     times and the order rows three times instead of once per mart. Each rollup is a hash
     aggregate (partial aggregation absorbs hot keys) and is persisted for the length of a
-    publish; the marts derived from it match the per-KPI definitions above."""
+    publish; the marts derived from it match the per-KPI definitions above.
+
+    Rows per customer and date, and per order and customer, are dealt by customer and by order once
+    they are aggregated, so that no mart derived from them shuffles them again. A hot customer then
+    has one row per date at most. Rollups of one row per date fit one partition."""
 
     def __init__(self, silver: dict[str, DataFrame]):
         from pyspark import StorageLevel
@@ -287,10 +291,17 @@ class Rollups:
         self.by_date = t.groupBy("transaction_date").agg(
             F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("lines"),
             F.count("transaction_id").alias("with_id"), F.sum("quantity").alias("quantity"),
-            F.sum("price").alias("price_sum"), F.count("price").alias("price_n")).persist(level)
+            F.sum("price").alias("price_sum"), F.count("price").alias("price_n")).repartition(1).persist(level)
         self.by_customer_date = o.groupBy("customer_id", "order_date").agg(
-            F.count(F.lit(1)).alias("rows")).persist(level)
-        self._persisted = [self.by_product, self.by_order, self.by_date, self.by_customer_date]
+            F.count(F.lit(1)).alias("rows")).repartition("customer_id").persist(level)
+        self.by_customer = self.by_customer_date.groupBy("customer_id").agg(
+            F.sum("rows").alias("rows"), F.min("order_date").alias("first_order_date")).persist(level)
+        self.by_order_date = self.by_customer_date.groupBy("order_date").agg(
+            F.sum("rows").alias("rows"), F.count("customer_id").alias("customers")).repartition(1).persist(level)
+        self.order_rows = o.where(F.col("order_id").isNotNull()).groupBy("order_id", "customer_id").agg(
+            F.count(F.lit(1)).alias("_n")).repartition("order_id").persist(level)
+        self._persisted = [self.by_product, self.by_order, self.by_date, self.by_customer, self.by_order_date,
+                           self.by_customer_date, self.order_rows]
 
     def release(self) -> None:
         for df in self._persisted:
@@ -302,22 +313,20 @@ class Rollups:
         return joined.groupBy("category").agg(F.sum("revenue").alias(name))
 
     def _orders_per_customer(self):
-        return self.by_customer_date.groupBy("customer_id").agg(F.sum("rows").alias("orders_per_customer"))
+        return self.by_customer.select("customer_id", F.col("rows").alias("orders_per_customer"))
 
     def _daily_revenue(self):
         return self.by_date.select("transaction_date", F.col("revenue").alias("daily_revenue"))
 
     def marts(self) -> dict[str, Callable[[], DataFrame]]:
         ym = _year_month
-        per_order_rows = self.o.where(F.col("order_id").isNotNull()).groupBy("order_id", "customer_id").agg(
-            F.count(F.lit(1)).alias("_n"))
         return {
             "total_revenue": lambda: self.by_date.agg(F.sum("revenue").alias("total_revenue")),
             "revenue_by_product": lambda: self.by_product.select("product_id", "revenue"),
             "revenue_by_category": lambda: self._category("revenue"),
             "revenue_by_day": self._daily_revenue,
             "revenue_by_customer": lambda: self.by_order.where(F.col("order_id").isNotNull())
-                .join(per_order_rows, "order_id", "inner").groupBy("customer_id")
+                .join(self.order_rows, "order_id", "inner").groupBy("customer_id")
                 .agg(F.sum(F.col("revenue") * F.col("_n")).alias("customer_revenue")),
             "revenue_per_order": lambda: self.by_order.select("order_id", F.col("revenue").alias("order_revenue")),
             "average_order_value": lambda: self.by_order.agg(F.try_divide(
@@ -325,9 +334,8 @@ class Rollups:
             "total_customers": lambda: total_customers(self.c),
             "repeat_customers": lambda: self._orders_per_customer().where(F.col("customer_id").isNotNull()).agg(
                 F.count_if(F.col("orders_per_customer") > 1).cast("bigint").alias("repeat_customers")),
-            "first_order_per_customer": lambda: self.by_customer_date.groupBy("customer_id").agg(
-                F.min("order_date").alias("first_order_date")),
-            "total_orders": lambda: total_orders(self.o),
+            "first_order_per_customer": lambda: self.by_customer.select("customer_id", "first_order_date"),
+            "total_orders": lambda: total_orders(self.order_rows),
             "orders_by_status": lambda: orders_by_status(self.o),
             "orders_per_customer": self._orders_per_customer,
             "average_items_per_order": lambda: self.by_order.agg(F.avg("units").alias("average_items_per_order")),
@@ -352,11 +360,11 @@ class Rollups:
             "monthly_active_customers": lambda: self.by_customer_date.groupBy(*ym("order_date")).agg(
                 F.count_distinct("customer_id").alias("active_customers")),
             "new_customers_per_month": lambda: new_customers_per_month(self.c),
-            "monthly_orders": lambda: self.by_customer_date.groupBy(*ym("order_date")).agg(
+            "monthly_orders": lambda: self.by_order_date.groupBy(*ym("order_date")).agg(
                 F.sum("rows").alias("monthly_orders")),
             "daily_revenue_growth": lambda: _growth(self._daily_revenue()),
-            "daily_orders_and_customers": lambda: self.by_customer_date.groupBy("order_date").agg(
-                F.sum("rows").alias("order_count"), F.count("customer_id").alias("distinct_customers")),
+            "daily_orders_and_customers": lambda: self.by_order_date.select(
+                "order_date", F.col("rows").alias("order_count"), F.col("customers").alias("distinct_customers")),
         }
 
 

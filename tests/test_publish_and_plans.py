@@ -78,3 +78,28 @@ def test_silver_facts_parse_each_payload_once(spark, small):
 def test_landing_headers_join_by_broadcast(spark, small):
     plan = _plan(reports.customer_records(spark, small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_marts_of_customers_and_orders_do_not_shuffle_their_rollup_again(spark):
+    day = dt.date(2024, 1, 31)
+    orders = [("o1", "c1", day), ("o1", "c1", day), ("o1", "c2", day), ("o2", None, dt.date(2024, 2, 1)), (None, "c1", None), ("o3", "c1", day)]
+    silver = {
+        "o": spark.createDataFrame(orders, "order_id string, customer_id string, order_date date"),
+        "t": spark.createDataFrame([("t1", "o1", "p1", 2, 1.5, day, 3.0), ("t2", "o2", None, 1, 1.0, None, 1.0), ("t3", None, "p1", 1, 2.0, day, 2.0)],
+                                   "transaction_id string, order_id string, product_id string, quantity int, price double, transaction_date date, total_price double"),
+        "c": spark.createDataFrame([], "customer_id string, join_date date"),
+        "p": spark.createDataFrame([], "product_id string, category string, price double"),
+    }
+    rollups = kpis.Rollups(silver)
+    try:
+        built = rollups.marts()
+        for name in ("revenue_by_customer", "monthly_active_customers"):
+            built[name]().count()  # fills the rollups that the other marts read
+        for name in ("orders_per_customer", "first_order_per_customer", "repeat_customers", "total_orders"):
+            assert "hashpartitioning" not in _plan(built[name]()).split("InMemoryTableScan")[0], name
+        for name in ("orders_per_customer", "first_order_per_customer", "repeat_customers", "total_orders", "monthly_active_customers",
+                     "monthly_orders", "daily_orders_and_customers", "revenue_by_customer", "revenue_by_day"):
+            expected = kpis.compute_kpi(name, silver)
+            assert sorted(map(str, built[name]().select(*expected.columns).collect())) == sorted(map(str, expected.collect())), name
+    finally:
+        rollups.release()
