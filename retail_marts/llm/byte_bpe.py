@@ -58,12 +58,13 @@ def _transitions() -> np.ndarray:
 
 
 _TABLE = _transitions()
+_SYMBOL_OF_CLASS = np.array([_OTHERS, _LETTERS, _DIGITS, _GAP], np.uint8)
 _BLOCK = 256
 
 
 def _symbols(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     kind = character_classes()[points]
-    symbol = np.choose(kind, [_OTHERS, _LETTERS, _DIGITS, _GAP]).astype(np.uint8)
+    symbol = _SYMBOL_OF_CLASS.take(kind)
     ends = np.zeros(len(points) + 3, bool)
     ends[np.append(firsts[1:], len(points))] = True  # a text begins here, so the last one ended
     ends[len(points):] = True
@@ -112,6 +113,13 @@ def boundaries(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return place[begins.T.reshape(-1)[:len(symbol)]], firsts
 
 
+def cut(text: str, starts: np.ndarray) -> list[str]:
+    """The slices of a non-empty ``text`` that begin at ``starts``, the first of which is 0."""
+    mark = next(c for c in map(chr, range(0x110000)) if c not in text)  # most texts lack the first few
+    marked = np.insert(code_points(text), starts[1:], ord(mark))
+    return marked.tobytes().decode("utf-32-le", "surrogatepass").split(mark)
+
+
 class ByteBpe:
     """A vocabulary of byte strings with ranks, which are also the ids."""
 
@@ -144,8 +152,7 @@ class ByteBpe:
                 continue
             joined = "".join(part)
             starts, firsts = boundaries([part[i] for i in full])
-            cuts = starts.tolist() + [len(joined)]
-            slices = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+            slices = cut(joined, starts)
             distinct = set(slices)
             new = self.cached.missing(distinct)
             if new:

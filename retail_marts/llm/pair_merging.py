@@ -12,6 +12,7 @@ import numpy as np
 
 LONG_SEQUENCE = 512
 _NONE = np.iinfo(np.int64).max
+_SMALL = 256  # where both symbols of a pair are below this, a table says which pair it is
 
 
 class MergeTable:
@@ -36,11 +37,16 @@ class MergeTable:
         self.ranks = np.append(np.array(rank, np.int64)[order], 0)
         self.merged = np.append(np.array(merged, np.int64)[order], 0)
         self.by_key = None
+        small = np.arange(_SMALL, dtype=np.int64)
+        self.of_small = np.searchsorted(self.keys, np.add.outer(small * self.base, small).ravel())
 
     def _order(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """When each pair merges (rank, then position ``at``) and what it becomes."""
         key = left * self.base + right
-        found = np.searchsorted(self.keys, key)
+        if len(key) and max(left.max(), right.max()) < _SMALL:  # single bytes, by far the most pairs to look up
+            found = self.of_small[left * _SMALL + right]
+        else:
+            found = np.searchsorted(self.keys, key)
         return np.where(self.keys[found] == key, (self.ranks[found] << 32) + at, _NONE), self.merged[found]
 
     def merge(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import filterfalse
+
 ENTRY_BYTES = 200  # a short key, its value and their place in the table
 
 
@@ -14,7 +16,7 @@ class WordCache(dict):
 
     def missing(self, words: set[str]) -> set[str]:
         """Those of ``words`` to work out and add now; afterwards all of them are there."""
-        new = words.difference(self)
+        new = set(filterfalse(self.__contains__, words))  # difference() would walk through the whole cache
         self.held += self._size(new)
         if self.held > self.max_bytes:
             self.clear()

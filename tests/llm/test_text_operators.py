@@ -127,6 +127,22 @@ def test_a_full_cache_forgets_and_results_stay(vocabularies):
     assert codec.cached.held <= 5_000 and len(codec.cached) < 30
 
 
+def test_looking_for_words_does_not_walk_through_the_cache():
+    class Held(WordCache):
+        def __iter__(self):
+            raise AssertionError("went through every held word")
+
+    cache = Held()
+    cache["a"] = b""
+    assert cache.missing({"a", "b"}) == {"b"}
+
+
+def test_slices_are_cut_whatever_characters_a_text_holds():
+    for text in ("ab cd", "\x00\x01é\x02x", "a\ud800b😀", "".join(map(chr, range(300)))):
+        starts = np.array([0, 1, 3, len(text) - 1])
+        assert byte_bpe.cut(text, starts) == [text[0], text[1:3], text[3:-1], text[-1]]
+
+
 @pytest.mark.parametrize("page, shown", [
     ('<div style="visibility:hidden">no<b style="visibility:visible">yes</b>no</div>', "yes"),
     ('<div hidden>no<b style="visibility:visible">no</b></div>', ""),
