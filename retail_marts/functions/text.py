@@ -24,7 +24,7 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 def unquote_field(field: Column) -> Column:
     """One raw CSV field to its text: strip enclosing quotes, undouble inner quotes, '' -> NULL."""
-    quoted = field.rlike(r'^"(?s:.*)"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.rlike(r'^"(?s:.*)"$') & (F.length(field) >= 2)
     inner = F.regexp_replace(F.regexp_extract(field, r'^"((?s:.*))"$', 1), '""', '"')
     return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
@@ -48,7 +48,7 @@ def leading_iso_date(text: Column) -> Column:
     """The date when text begins with a valid yyyy-mm-dd date (a time may follow), else NULL."""
     return F.when(
         text.rlike(ISO_DATE_PREFIX_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
+        F.substring(text, 1, 10).try_cast("date"),
     )
 
 

@@ -66,8 +66,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Data lines of ``read_landing_files`` (batch), each with its line number and its file's header.
 
     A task reads a block's lines one after another, so a line's number is its place in the block
-    after the lines of the file's earlier blocks. That takes one count per block; the lines
-    themselves are not shuffled.
+    after the lines of the file's earlier blocks. That takes one count per block. The counts are sent
+    to every task (the file listing holds as many entries), so the lines are parsed where they were read:
+    dealt by file, a bulk file's lines would all be parsed by one task.
     """
     placed = lines.withColumn("_at", F.monotonically_increasing_id())
     blocks = placed.groupBy("source_file", "block").agg(
@@ -76,7 +77,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     earlier = F.coalesce(F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     blocks = blocks.select("source_file", "block", (earlier - F.col("start") + 1).alias("_shift"),
                            F.first("top").over(in_file).alias("header_line"))
-    numbered = placed.join(blocks, ["source_file", "block"]).select(
+    numbered = placed.join(F.broadcast(blocks), ["source_file", "block"]).select(
         "source_file", (F.col("_at") + F.col("_shift")).cast("int").alias("line_no"), "line", "landed_at", "header_line")
     return numbered.where((F.col("line_no") > 1) & (F.col("line") != ""))
 

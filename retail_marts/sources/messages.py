@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.contracts import TableContract
-from retail_marts.functions.json_fields import parse_fields, typed_value, value_is_bad
+from retail_marts.functions.json_fields import parse_fields, parse_typed, parsed_value, value_is_bad
 from retail_marts.operators.sizing import spread_for_cpu
 
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -23,8 +23,8 @@ FIELDS = "_fields"
 def decode_messages(messages: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
     """Contract columns decoded from ``value``; ``keep`` names envelope columns to carry
     along (for ordering or lineage); all other envelope columns are dropped."""
-    parsed = spread_for_cpu(messages).select(*keep, parse_fields(F.col("value"), contract.column_names).alias(FIELDS))
-    cols = [typed_value(F.col(FIELDS).getField(name), data_type).alias(name)
+    parsed = spread_for_cpu(messages).select(*keep, parse_typed(F.col("value"), contract.types).alias(FIELDS))
+    cols = [parsed_value(F.col(FIELDS).getField(name), data_type).alias(name)
             for name, data_type in contract.types.items()]
     return parsed.select(*cols, *keep)
 

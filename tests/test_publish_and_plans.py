@@ -8,7 +8,7 @@ import uuid
 
 from retail_marts.operators import kpis
 from retail_marts.plans import marts, reports
-from retail_marts.sources import tables
+from retail_marts.sources import landing, tables
 
 
 def test_publish_replaces_only_written_years(spark):
@@ -75,6 +75,24 @@ def test_silver_facts_parse_each_payload_once(spark, small):
     assert plan.count("from_json(") == 1, plan
 
 
+def test_numbers_and_dates_are_parsed_without_variants(spark, small):
+    plan = _plan(reports.silver_transactions(spark, small))
+    assert "StructField(order_id,VariantType" in plan
+    for name in ("quantity", "price", "transaction_date"):
+        assert f"StructField({name},VariantType" not in plan, name
+
+
+def test_landing_lines_are_parsed_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,v\n1,x\n")
+    default = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        plan = _plan(landing.number_lines(landing.read_landing_files(spark, str(tmp_path))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", default)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_landing_headers_join_by_broadcast(spark, small):
     plan = _plan(reports.customer_records(spark, small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -67,6 +67,16 @@ def test_decoding_rules(spark):
         assert all(v is None for v in r)
 
 
+def test_a_misfit_leaves_the_other_fields(spark):
+    good = {"transaction_id": '"T1"', "order_id": '"O1"', "product_id": '"P1"', "quantity": "2", "price": "1.5", "transaction_date": '"2025-03-01"'}
+    misfits = [("quantity", '"2"'), ("quantity", "12345678901"), ("quantity", "2.0"), ("price", '"1.5"'), ("price", "true"),
+               ("transaction_date", "20250301"), ("order_id", "7"), ("order_id", '{"a":1}')]
+    payloads = ["{" + ",".join(f'"{k}":{v}' for k, v in {**good, name: value}.items()) + "}" for name, value in misfits]
+    whole = {"transaction_id": "T1", "order_id": "O1", "product_id": "P1", "quantity": 2, "price": 1.5, "transaction_date": dt.date(2025, 3, 1)}
+    for (name, value), row in zip(misfits, _decode(spark, payloads, TRANSACTIONS), strict=True):
+        assert row.asDict() == {**whole, name: None}, (name, value)
+
+
 def test_corrupt_reasons(spark):
     payloads = ['{"order_id":"O1","status":"PLACED"}', '{"order_id":"O2","Status":"x","extra":1}',
                 '{"order_id":7}', '{"order_id":"O3","order_date":"2025/01/01"}', "[1]", '{"order_id"', "", None]
